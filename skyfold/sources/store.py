@@ -51,10 +51,15 @@ def join_path(root: str, *parts: str) -> str:
 class AppendTable:
     """Append-only Parquet table, optionally on top of read-only base data.
 
-    ``partition_by`` names derived columns used only as storage partitions;
-    they are computed on append by ``partition_exprs`` and dropped on read.
+    Every append lands in its own ``load=<id>`` folder, so the rows of one
+    load can be read back on their own (for incremental downstream work)
+    without any bookkeeping table. ``partition_by`` names derived columns
+    used only as storage partitions below that folder; they are computed on
+    append by their expressions and dropped on read.
     """
 
+    LOAD_COLUMN = "load"
+
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  base: Sequence[str] = (), partition_by: dict | None = None):
         self.spark = spark
@@ -71,28 +76,54 @@ class AppendTable:
         """Create the typed table if it does not exist; do nothing otherwise."""
         if path_exists(self.spark, self.data_path):
             return
-        empty = self.spark.createDataFrame([], self.schema)
-        self._write(empty, "ignore")
+        fs, p = _fs(self.spark, self.data_path)
+        fs.mkdirs(p)
+
+    def new_load_id(self) -> str:
+        return f"L{int(time.time() * 1000):015d}{uuid.uuid4().hex[:8]}"
 
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def append(self, df: DataFrame, load_id: str | None = None) -> str:
+        """Append ``df`` as one load and return the load's id.
+
+        A failure in any task aborts the write, and the table keeps only
+        what it held before.
+        """
+        self.ensure()
+        load_id = load_id or self.new_load_id()
         out = df.select(*self.schema.fieldNames())
-        writer_df = out
         for name, expr in self.partition_by.items():
-            writer_df = writer_df.withColumn(name, expr)
-        w = writer_df.write.mode(mode)
+            out = out.withColumn(name, expr)
+        w = out.write.mode("errorifexists")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        w.parquet(self.data_path)
+        w.parquet(join_path(self.data_path, f"{self.LOAD_COLUMN}={load_id}"))
+        return load_id
 
-    def append(self, df: DataFrame) -> None:
-        self.ensure()
-        self._write(df, "append")
+    def loads(self) -> list[str]:
+        prefix = f"{self.LOAD_COLUMN}="
+        done = [n for n in list_dirs(self.spark, self.data_path) if n.startswith(prefix)]
+        return [n[len(prefix):] for n in done
+                if path_exists(self.spark, join_path(self.data_path, n, "_SUCCESS"))]
 
-    def read_appended(self) -> DataFrame:
-        if not path_exists(self.spark, self.data_path):
+    def _read_loads(self, names: Sequence[str]) -> DataFrame:
+        if not names:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.parquet(self.data_path)
-        return df.select(*self.schema.fieldNames())
+        paths = [join_path(self.data_path, f"{self.LOAD_COLUMN}={n}") for n in names]
+        reader = self.spark.read.option("basePath", self.data_path).schema(self._stored_schema())
+        return reader.parquet(*paths).select(*self.schema.fieldNames())
+
+    def _stored_schema(self) -> T.StructType:
+        fields = list(self.schema.fields) + [T.StructField(self.LOAD_COLUMN, T.StringType())]
+        for name, expr in self.partition_by.items():
+            fields.append(T.StructField(name, T.DateType()))
+        return T.StructType(fields)
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one committed load."""
+        return self._read_loads([load_id])
+
+    def read_appended(self) -> DataFrame:
+        return self._read_loads(self.loads())
 
     def read_base(self) -> DataFrame | None:
         if not self.base:
@@ -105,6 +136,37 @@ class AppendTable:
         base = self.read_base()
         return appended if base is None else base.unionByName(appended)
 
+    def read_span(self, column: str, lo_micros: int, hi_micros: int,
+                  date_partition: str | None = None) -> DataFrame:
+        """Rows whose timestamp ``column`` lies in ``[lo, hi]`` (epoch microseconds).
+
+        The range reaches the Parquet scans as pushed filters (row groups
+        outside it are skipped) and, when ``date_partition`` names a date
+        partition of the appended data, prunes whole partition folders.
+        """
+        lo = F.timestamp_micros(F.lit(lo_micros))
+        hi = F.timestamp_micros(F.lit(hi_micros))
+        rng = (F.col(column) >= lo) & (F.col(column) <= hi)
+        parts = []
+        base = self.read_base()
+        if base is not None:
+            parts.append(base.filter(rng))
+        names = self.loads()
+        if names:
+            paths = [join_path(self.data_path, f"{self.LOAD_COLUMN}={n}") for n in names]
+            df = self.spark.read.option("basePath", self.data_path).schema(self._stored_schema()).parquet(*paths)
+            if date_partition and date_partition in self.partition_by:
+                day_lo = F.date_from_unix_date(F.lit(lo_micros // 86_400_000_000))
+                day_hi = F.date_from_unix_date(F.lit(hi_micros // 86_400_000_000))
+                df = df.filter(F.col(date_partition).between(day_lo, day_hi))
+            parts.append(df.filter(rng).select(*self.schema.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
 
 class VersionedTable:
     """Parquet table replaced as a whole by writing a new version."""
