@@ -180,18 +180,17 @@ def window_coverage(decoded: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(decoded: DataFrame) -> DataFrame:
-    """Per run (``requested_at``): replies, locations, succeeded, failed, Bronze rows.
-
-    A location succeeds when at least one of its replies is accepted, even
-    one with no hours. Two aggregation levels keep a run with very many
-    locations spread over tasks.
-    """
-    per_location = decoded.groupBy("requested_at", "location_id").agg(
+def run_location_state(decoded: DataFrame) -> DataFrame:
+    """Per run and location: replies, whether any was accepted, and its Bronze rows."""
+    return decoded.groupBy("requested_at", "location_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.max(is_accepted().cast("int")).alias("ok"),
         F.sum(F.when(is_accepted(), F.col("hours")).otherwise(F.lit(0))).alias("rows"),
     )
+
+
+def summarize_runs(per_location: DataFrame) -> DataFrame:
+    """Per run from per-location state: replies, locations, succeeded, failed, rows."""
     return per_location.groupBy("requested_at").agg(
         F.sum("responses").cast("bigint").alias("responses"),
         F.count(F.lit(1)).cast("bigint").alias("locations"),
@@ -199,3 +198,13 @@ def run_summary(decoded: DataFrame) -> DataFrame:
         (F.count(F.lit(1)) - F.sum("ok")).cast("bigint").alias("failed"),
         F.sum("rows").cast("bigint").alias("rows"),
     )
+
+
+def run_summary(decoded: DataFrame) -> DataFrame:
+    """Per run (``requested_at``): replies, locations, succeeded, failed, Bronze rows.
+
+    A location succeeds when at least one of its replies is accepted, even
+    one with no hours. Two aggregation levels keep a run with very many
+    locations spread over tasks.
+    """
+    return summarize_runs(run_location_state(decoded))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyfold.functions.payload import missing_names
 from skyfold.functions.time import floor_hours_between, hour_format, hours_between, utc_date
 from skyfold.operators.silver import absent_from, key_frame, keyed
+from skyfold.session import ship_package
 
 _PLACE = ("country", "latitude", "longitude")
 
@@ -74,6 +75,7 @@ def city_name_variants(locations: DataFrame, bronze: DataFrame) -> DataFrame:
     Only distinct texts reach the Python normaliser; Bronze is reduced to
     one row per text with its row count first.
     """
+    ship_package(bronze.sparkSession)
     counts = bronze.filter(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
     registry = locations.filter(F.col("city").isNotNull()).select("city").distinct()
     texts = counts.join(registry, "city", "full_outer").select("city", F.coalesce("rows", F.lit(0)).alias("rows"))

@@ -75,7 +75,7 @@ def _stored_keys_for(table: AppendTable, batch: DataFrame) -> DataFrame:
 
 
 def load_silver(table: AppendTable, batch: DataFrame, dedupe_batch: bool = True,
-                loaded_at: Column | None = None) -> LoadResult:
+                loaded_at: Column | None = None, load_id: str | None = None) -> LoadResult:
     """Append the batch's new keys to Silver, first value wins.
 
     The typed table is created if absent. Keys already stored are dropped;
@@ -87,7 +87,7 @@ def load_silver(table: AppendTable, batch: DataFrame, dedupe_batch: bool = True,
     table.ensure()
     existing = _stored_keys_for(table, batch)
     rows = S.new_rows(batch, existing, dedupe_batch=dedupe_batch, loaded_at=loaded_at)
-    load_id = table.append(rows)
+    load_id = table.append(rows, load_id)
     return LoadResult(table, load_id)
 
 
@@ -206,3 +206,29 @@ def ingest_bronze(spark: SparkSession, responses: DataFrame, landing_root: str,
     summary_path = join_path(side_root, "run_summary")
     PL.run_summary(decoded).write.mode("append").parquet(summary_path)
     return IngestResult(landing_root, rejected_path, summary_path)
+
+
+# ---------------------------------------------------------------- fetch
+
+
+@dataclass
+class FetchResult:
+    replies_path: str
+    attempts_path: str
+
+
+def fetch_and_store(fetched: DataFrame, root: str) -> FetchResult:
+    """Write a fetch once, as the reply table and the per-try log, under ``root``.
+
+    The fetch is evaluated by one write; everything downstream reads the
+    stored replies, so no request is ever sent twice for the same run.
+    """
+    from skyfold.sources import forecast_api as FA
+
+    staged = join_path(root, "fetched")
+    fetched.write.mode("errorifexists").parquet(staged)
+    stored = fetched.sparkSession.read.parquet(staged)
+    result = FetchResult(join_path(root, "api_responses"), join_path(root, "fetch_attempts"))
+    FA.replies(stored).write.mode("errorifexists").parquet(result.replies_path)
+    FA.attempt_log(stored).write.mode("errorifexists").parquet(result.attempts_path)
+    return result

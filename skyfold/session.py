@@ -43,3 +43,36 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name`` under the shared root."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Jobs that run Python on executors (the forecast fetch, the name
+    normaliser) call this. A cluster that installs the package on its
+    executors, or passes it with ``--py-files``, needs nothing; otherwise a
+    zip of the package is written under the shared checkpoint folder and
+    added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_skyfold_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = shared_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        return
+    folder = os.path.join(local, f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "skyfold.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._skyfold_shipped = True
