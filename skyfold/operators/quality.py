@@ -11,6 +11,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.types import StringType
 from pyspark.sql import functions as F
 
 from skyfold.functions.payload import missing_names
@@ -63,7 +64,7 @@ def name_collisions(bronze: DataFrame) -> DataFrame:
     return per_name.filter(F.col("places") > 1)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normalize_name(names: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, lower case."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
