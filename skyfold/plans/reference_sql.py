@@ -15,3 +15,20 @@ SQL_DIR = Path(__file__).with_name("sql")
 def statements() -> dict[str, str]:
     """Report name → SQL text, for every reference statement shipped."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+def stamped_statements() -> dict[str, str]:
+    """Reference SQL of jobs whose output carries a stamp of the run's instant.
+
+    The instant differs between engines and runs, so these statements leave
+    the stamp column out and are compared on every other column.
+    """
+    return {p.stem: p.read_text() for p in sorted((SQL_DIR / "stamped").glob("*.sql"))}
+
+
+# Stamp column of the jobs in ``stamped_statements``.
+STAMP_COLUMNS = {"refresh_gold": "gold_updated_at"}
+
+
+def stamp_column(name: str) -> str:
+    return STAMP_COLUMNS.get(name, "loaded_at")

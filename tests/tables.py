@@ -9,11 +9,14 @@ import pandas as pd
 
 
 def _norm(v, digits: int | None):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer():
+            # A bigint column with NULLs arrives as floats from Spark.
+            return int(v)
         return round(v, digits) if digits is not None else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
