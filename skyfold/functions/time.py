@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted hour-text layouts: minutes, and minutes with seconds.
-MINUTES_PATTERN = "yyyy-MM-dd'T'HH:mm"
-SECONDS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
+# Accepted hour-text layouts, exactly: minutes, and minutes with seconds.
+MINUTES_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 _MICROS_PER_HOUR = 3_600_000_000
 _SECONDS_PER_DAY = 86_400
@@ -23,18 +23,26 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_minutes(text: Column | str) -> Column:
-    """UTC timestamp of an exact ``yyyy-MM-ddTHH:mm`` text, else NULL."""
-    return F.try_to_timestamp(F.concat(_col(text), F.lit("Z")), F.lit(MINUTES_PATTERN + "X"))
+    """UTC timestamp of an exact ``yyyy-MM-ddTHH:mm`` text with a valid date and time, else NULL.
+
+    The layout is checked first; the text, completed to seconds with a
+    ``Z`` zone, then goes through Spark's native timestamp cast, which
+    rejects invalid dates and hours without throwing.
+    """
+    t = _col(text)
+    return F.when(t.rlike(MINUTES_PATTERN), F.concat(t, F.lit(":00Z")).try_cast("timestamp"))
 
 
 def parse_seconds(text: Column | str) -> Column:
-    """UTC timestamp of an exact ``yyyy-MM-ddTHH:mm:ss`` text, else NULL."""
-    return F.try_to_timestamp(F.concat(_col(text), F.lit("Z")), F.lit(SECONDS_PATTERN + "X"))
+    """UTC timestamp of an exact ``yyyy-MM-ddTHH:mm:ss`` text with a valid date and time, else NULL."""
+    t = _col(text)
+    return F.when(t.rlike(SECONDS_PATTERN), F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
 def try_parse_hour(text: Column | str) -> Column:
     """UTC timestamp of an hour text in either accepted layout, else NULL."""
-    return F.coalesce(parse_minutes(text), parse_seconds(text))
+    t = _col(text)
+    return F.when(F.length(t) == 16, parse_minutes(t)).when(F.length(t) == 19, parse_seconds(t))
 
 
 def parse_hour(text: Column | str) -> Column:

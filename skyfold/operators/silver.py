@@ -2,17 +2,15 @@
 
 Silver is the typed hourly history keyed by (city, time). City compares as
 exact text. "First value wins": a key already stored is never replaced, and
-among new copies the earliest extraction is kept. Choosing one row per key
-is a ``min`` over a struct of the ordering columns, which Spark aggregates
-partially before the shuffle, so overlapping extracts of a hot place cost
-one small state per key and task instead of a sort of every copy.
+among new copies the earliest extraction is kept. One row per key is
+chosen by ranking within the key, so no group is ever gathered whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.functions.payload import missing_names
@@ -68,16 +66,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str] = SILVER_KEY,
     """One row per key: the earliest (or latest) ``extracted_at``, ties by ``order``.
 
     ``order`` defaults to country, latitude, longitude, then the measures in
-    Bronze order, each ascending with NULL first. Columns outside the key
-    and ordering are carried along from the winning row.
+    Bronze order, each ascending with NULL first. All columns of the
+    winning row are kept.
+
+    Rows are hashed to tasks by key and sorted once there; ranking stops at
+    the first row of each key. Copies of a key come from different runs,
+    which land in different files, so combining them before the shuffle
+    would rarely shrink it.
     """
     order = list(order if order is not None else (*_LOCATION_TIEBREAK, *measure_names(MEASURES)))
     order = [c for c in order if c not in keys]
-    rest = [c for c in rows.columns if c not in keys and c != "extracted_at" and c not in order]
-    lead = (-F.unix_micros("extracted_at")) if latest else F.col("extracted_at")
-    best = F.min(F.struct(lead.alias("_lead"), F.col("extracted_at"), *order, *rest)).alias("_best")
-    picked = rows.groupBy(*keys).agg(best)
-    return picked.select(*keys, "_best.extracted_at", *[f"_best.{c}" for c in order + rest])
+    lead = F.col("extracted_at").desc_nulls_last() if latest else F.col("extracted_at").asc_nulls_last()
+    w = Window.partitionBy(*keys).orderBy(lead, *[F.col(c).asc_nulls_first() for c in order])
+    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def key_frame(silver: DataFrame, keys: Sequence[str] = SILVER_KEY) -> DataFrame:
