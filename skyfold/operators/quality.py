@@ -207,16 +207,22 @@ def forecast_error_by_lead(bronze: DataFrame) -> DataFrame:
     The reference value of a key is the mean temperature of its rows at its
     latest extraction; each row of an earlier extraction is one pair, filed
     under the whole hours from its extraction to the hour.
+
+    The reference values come from partial aggregates (one small row per
+    key and extraction) and are joined back to the rows, so a key with very
+    many copies is split by the join instead of gathered into one window.
     """
     rows = keyed(bronze).filter(F.col("temperature_2m").isNotNull()).select(
         "city", "time", "extracted_at", "temperature_2m"
     )
-    key = Window.partitionBy("city", "time")
-    latest = rows.withColumn("_latest", F.max("extracted_at").over(key))
-    ref = latest.withColumn(
-        "_ref", F.avg(F.when(F.col("extracted_at") == F.col("_latest"), F.col("temperature_2m"))).over(key)
+    per_run = rows.groupBy("city", "time", "extracted_at").agg(
+        F.sum("temperature_2m").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
-    pairs = ref.filter(F.col("extracted_at") < F.col("_latest")).select(
+    latest = per_run.groupBy("city", "time").agg(
+        F.max("extracted_at").alias("_latest"),
+        F.max_by(F.struct("_sum", "_n"), F.col("extracted_at")).alias("_at_latest"),
+    ).select("city", "time", "_latest", (F.col("_at_latest._sum") / F.col("_at_latest._n")).alias("_ref"))
+    pairs = rows.join(latest, ["city", "time"]).filter(F.col("extracted_at") < F.col("_latest")).select(
         floor_hours_between("time", "extracted_at").alias("lead_hours"),
         F.abs(F.col("temperature_2m") - F.col("_ref")).alias("_diff"),
     )

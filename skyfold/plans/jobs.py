@@ -20,6 +20,7 @@ from skyfold.operators import gold as G
 from skyfold.operators import payload as PL
 from skyfold.operators import silver as S
 from skyfold.schemas import silver_schema
+from skyfold.session import shared_root
 from skyfold.sources import bronze as B
 from skyfold.sources.store import AppendTable, VersionedTable, join_path
 
@@ -196,7 +197,10 @@ def ingest_bronze(spark: SparkSession, responses: DataFrame, landing_root: str,
     the per-run summary are written under ``side_root``. Raises
     :class:`EmptyBatchError` before writing anything when no row results.
     """
-    decoded = PL.decode(responses)
+    # Bodies are parsed once; the landing, the quarantine and the summary
+    # all read the decoded replies from the checkpoint folder.
+    shared_root(spark)
+    decoded = PL.decode(responses).checkpoint(eager=True)
     rows = PL.bronze_rows(decoded)
     if rows.isEmpty():
         raise EmptyBatchError("no Bronze rows in this batch of replies")
