@@ -13,7 +13,7 @@ WITH parsed AS (
          ELSE 'api_error' END AS status
   FROM parsed
 )
-, judged AS (
+, scored AS (
   SELECT requested_at, location_id,
          status = 'ok' AND country IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AS accepted,
          coalesce(json_array_length(doc, '$.hourly.time'), 0) AS hours
@@ -23,5 +23,5 @@ SELECT requested_at, count(*) AS responses, count(DISTINCT location_id) AS locat
        count(DISTINCT CASE WHEN accepted THEN location_id END) AS succeeded,
        count(DISTINCT location_id) - count(DISTINCT CASE WHEN accepted THEN location_id END) AS failed,
        CAST(sum(CASE WHEN accepted THEN hours ELSE 0 END) AS BIGINT) AS rows
-FROM judged
+FROM scored
 GROUP BY requested_at

@@ -95,7 +95,7 @@ def _truthy(value) -> bool:
     return bool(value)
 
 
-def judge(status: int, text: str | None) -> tuple[str, str | None]:
+def classify_answer(status: int, text: str | None) -> tuple[str, str | None]:
     """Outcome of one answer and, for failures, why."""
     if status >= 400:
         return HTTP_ERROR, f"HTTP {status}"
@@ -125,7 +125,7 @@ def fetch_one(transport, request: Request, attempts: int = ATTEMPTS, backoff_s:
         try:
             status, text = transport.get(request)
             body = text
-            outcome, error = judge(status, text)
+            outcome, error = classify_answer(status, text)
         except TransportError as exc:
             outcome, error = TIMEOUT, f"no reply: {exc}"
         elapsed = int(round((clock() - started) * 1000))
