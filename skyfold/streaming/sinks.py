@@ -39,7 +39,9 @@ class UpdateLog:
 
     Each micro-batch of an update-mode aggregation writes the new values of
     the keys it touched. The current table is the latest update of every
-    key; older updates stay until the log is compacted.
+    key. :meth:`compact` writes that table once as a snapshot; readers then
+    start from the newest committed snapshot and read only the batches
+    after it, so reading cost stays bounded however long the stream runs.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
@@ -47,10 +49,25 @@ class UpdateLog:
         self.root = root.rstrip("/")
         self.keys = list(keys)
 
-    def _batches(self) -> list[str]:
-        names = [n for n in list_dirs(self.spark, self.root) if n.startswith("batch=")]
+    def _committed(self, prefix: str) -> list[str]:
+        names = [n for n in list_dirs(self.spark, self.root) if n.startswith(prefix)]
         return [n for n in names if path_exists(self.spark, join_path(self.root, n, "_SUCCESS"))]
 
+    @staticmethod
+    def _batch_id(name: str) -> int:
+        return int(name.split("=", 1)[1][1:13])
+
+    def _batches(self) -> list[str]:
+        return self._committed("batch=")
+
+    def _snapshot(self) -> tuple[str | None, int]:
+        """Newest committed snapshot folder and the last batch id it covers."""
+        snaps = self._committed("snapshot=")
+        if not snaps:
+            return None, -1
+        best = max(snaps, key=self._batch_id)
+        return best, self._batch_id(best)
+
     def write(self, updates: DataFrame, batch_id: int) -> None:
         done = [n[len("batch="):] for n in self._batches()]
         if committed(done, batch_id):
@@ -58,14 +75,34 @@ class UpdateLog:
         path = join_path(self.root, f"batch={batch_load_id(batch_id)}")
         updates.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
 
-    def read(self, schema_columns: Sequence[str]) -> DataFrame:
-        """The latest update of every key, in ``schema_columns`` order."""
-        paths = [join_path(self.root, n) for n in self._batches()]
+    def _log(self) -> DataFrame:
+        snap, covered = self._snapshot()
+        paths = [join_path(self.root, n) for n in self._batches() if self._batch_id(n) > covered]
+        if snap is not None:
+            paths.insert(0, join_path(self.root, snap))
         if not paths:
             raise FileNotFoundError(f"no committed update under {self.root}")
-        log = self.spark.read.parquet(*paths).drop("batch")
+        return self.spark.read.parquet(*paths).drop("batch", "snapshot")
+
+    def _latest(self, log: DataFrame) -> DataFrame:
         rest = [c for c in log.columns if c not in self.keys and c != BATCH_COLUMN]
         latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*rest), F.col(BATCH_COLUMN)).alias("_row")
+            F.max_by(F.struct(*rest, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_row")
         )
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*schema_columns)
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in (*rest, BATCH_COLUMN)])
+
+    def read(self, schema_columns: Sequence[str]) -> DataFrame:
+        """The latest update of every key, in ``schema_columns`` order."""
+        return self._latest(self._log()).select(*schema_columns)
+
+    def compact(self) -> None:
+        """Write the current table as a snapshot covering every committed batch."""
+        batches = self._batches()
+        if not batches:
+            return
+        last = max(self._batch_id(n) for n in batches)
+        _, covered = self._snapshot()
+        if last <= covered:
+            return
+        path = join_path(self.root, f"snapshot={batch_load_id(last)}")
+        self._latest(self._log()).write.mode("errorifexists").parquet(path)

@@ -69,3 +69,21 @@ def test_bronze_landing_roundtrip_keeps_every_value(spark):
     df = spark.createDataFrame(rows, bronze_schema())
     B.write(df, root)
     assert B.read(spark, root).collect() == df.collect()
+
+
+def test_update_log_compaction_keeps_the_current_table(spark):
+    root = _scratch(spark)
+    arrivals, log = f"{root}/arrivals", UpdateLog(spark, f"{root}/gold", G.DAY_KEYS)
+    parts = [_silver_rows(spark, T0 + timedelta(hours=20 * k), 40, T0 + timedelta(days=k)) for k in range(3)]
+    for k, part in enumerate(parts):
+        part.write.mode("append").parquet(arrivals)
+        SJ.await_all(SJ.gold_stream(spark.readStream.schema(silver_schema()).parquet(arrivals), log, f"{root}/ck"))
+        if k == 1:
+            log.compact()
+    before = sorted(SJ.gold_table(log).collect())
+    log.compact()
+    after = sorted(SJ.gold_table(log).collect())
+    assert before == after
+    whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    want = sorted(G.daily_rollup(whole).drop("gold_updated_at").collect())
+    assert sorted(SJ.gold_table(log).drop("gold_updated_at").collect()) == want
