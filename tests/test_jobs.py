@@ -99,3 +99,17 @@ def test_span_read_prunes_event_dates(spark):
     history = T.hourly_history(spark, folder)
     day = history.filter((F.unix_micros("time") >= lo) & (F.unix_micros("time") <= hi))
     assert span.count() == day.count()
+
+
+def test_gold_does_not_depend_on_partitioning(spark):
+    history = T.hourly_history(spark, data_folder("sf0.01"))
+    one = G.daily_rollup(history.repartition(1)).drop("gold_updated_at")
+    many = G.daily_rollup(history.repartition(13, "temperature_2m")).drop("gold_updated_at")
+    assert one.count() == many.count()
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_hour_counts_sum_to_silver_rows(spark):
+    history = T.hourly_history(spark, data_folder("odd"))
+    gold = G.daily_rollup(history)
+    assert gold.agg(F.sum("horas_registradas")).first()[0] == history.count()
