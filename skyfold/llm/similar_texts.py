@@ -41,10 +41,11 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 
 #: A shingle is frequent when more texts than this hold it.
-FREQUENT = 64
+FREQUENT = 32
 
-#: Bits of the sketch of a set, which rules out most candidates before they are verified.
-SKETCH_BITS = 1024
+#: Bits of the sketches of a set. The narrow one rules out most candidates as they are
+#: found, the wide one most of the others before whole sets are compared.
+SKETCH_BITS, WIDE_BITS = 1024, 16_384
 
 #: Shingle counts are kept in 2**32 counters, dealt out over so many shares.
 COUNTER_SHARES = 1024
@@ -105,6 +106,17 @@ def index_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     return np.concatenate([rare, pairs])
 
 
+def sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for each remainder that some shingle has."""
+    out = np.zeros(bits, bool)
+    out[(shingles % np.uint64(bits)).astype(np.int64)] = True
+    return np.packbits(out).view(np.int64)
+
+
+def _arrays(rows: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), np.concatenate([*rows, np.zeros(0, np.int64)]))
+
+
 def _profiles(batches: Iterator[pa.RecordBatch], size: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         n, share, print_a, print_b, sketches, keys = [], [], [], [], [], []
@@ -114,17 +126,12 @@ def _profiles(batches: Iterator[pa.RecordBatch], size: int, percent: int, freque
             share.append(1 - common.mean() if len(s) else 1.0)
             print_a.append(int(np.bitwise_xor.reduce(s).astype(np.int64)) if len(s) else None)
             print_b.append(int(np.add.reduce(mix(s)).astype(np.int64)) if len(s) else None)
-            sketch = np.zeros(SKETCH_BITS, bool)
-            sketch[(s % np.uint64(SKETCH_BITS)).astype(np.int64)] = True
-            sketches.append(np.packbits(sketch).view(np.int64))
+            sketches.append(sketch(s, SKETCH_BITS))
             keys.append(index_keys(s, common, percent).view(np.int64))
-        ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-        width = SKETCH_BITS // 64
         yield pa.record_batch({
             "doc_id": part["doc_id"], "n_shingles": pa.array(n, pa.int64()), "rare_share": pa.array(share, pa.float64()),
             "print_a": pa.array(print_a, pa.int64()), "print_b": pa.array(print_b, pa.int64()),
-            "sketch": pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * width, np.concatenate([*sketches, np.zeros(0, np.int64)])),
-            "keys": pa.ListArray.from_arrays(ends, np.concatenate([*keys, np.zeros(0, np.int64)])),
+            "sketch": _arrays(sketches), "keys": _arrays(keys),
         })
 
 
@@ -135,33 +142,36 @@ def _wanted_sets(batches: Iterator[pa.RecordBatch], size: int, wanted: np.ndarra
     for batch in batches:
         own = flagged(wanted, np.asarray(batch["doc_id"]) % (1 << MAP_BITS))
         for part in slices(iter([batch.filter(pa.array(own))])):
-            sets = [s.view(np.int64) for s in shingle_sets(part["text"], size)]
-            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-            yield pa.record_batch({"doc_id": part["doc_id"], "shingles": pa.ListArray.from_arrays(ends, np.concatenate([*sets, np.zeros(0, np.int64)]))})
+            sets = list(shingle_sets(part["text"], size))
+            yield pa.record_batch({"doc_id": part["doc_id"], "shingles": _arrays([s.view(np.int64) for s in sets]), "wide": _arrays([sketch(s, WIDE_BITS) for s in sets])})
 
 
 def _similar(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (n_a + n_b - shared)
 
 
-def _may_link(percent: int) -> Column:
-    """Whether the sketches of rows ``a`` and ``b`` leave room for a link; never wrong about a real one."""
+def _may_link(sketch_a: str, sketch_b: str, n_a: str, n_b: str, percent: int) -> Column:
+    """Whether sizes and sketches of two sets leave room for a link; never wrong about a real one.
 
-    def only(x: str, y: str) -> Column:
-        return sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseAND(F.bitwise_not(F.col(f"{y}.sketch")[i]))) for i in range(SKETCH_BITS // 64)), F.lit(0))
-
-    n_a, n_b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    fits = (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
-    return fits & _similar(F.least(n_a - only("a", "b"), n_b - only("b", "a")), n_a, n_b, percent)
+    Each bit that only the first sketch has stands for a shingle that only its set holds.
+    """
+    a, b = F.col(n_a), F.col(n_b)
+    only_a = F.aggregate(F.zip_with(sketch_a, sketch_b, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda m, n: m + n)
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & _similar(F.least(a - only_a, b), a, b, percent)
 
 
 def _links(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ``pairs`` whose whole shingle sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     wanted = bit_map(ids, F.pmod("doc_id", F.lit(1 << MAP_BITS)))
-    sets = stored(texts.mapInArrow(partial(_wanted_sets, size=size, wanted=wanted), "doc_id long, shingles array<long>"), "shingle-sets")
+    sets = stored(texts.mapInArrow(partial(_wanted_sets, size=size, wanted=wanted), "doc_id long, shingles array<long>, wide array<long>"), "shingle-sets")
+
+    def wide(of: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(of), F.col("wide").alias(f"wide_{of}"), F.size("shingles").alias(f"n_{of}"))
+
+    likely = stored(pairs.join(wide("a"), "a").join(wide("b"), "b").where(_may_link("wide_a", "wide_b", "n_a", "n_b", percent)).select("a", "b"), "likely-pairs")
     both = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
     )
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -207,7 +217,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
         shared.where("id != leader").select("id", "leader").distinct()
         .join(traits.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "sketch").alias("a")), "id")
         .join(traits.select(F.col("doc_id").alias("leader"), F.struct("n_shingles", "sketch").alias("b")), "leader")
-        .where(_may_link(percent)).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+        .where(_may_link("a.sketch", "b.sketch", "a.n_shingles", "b.n_shingles", percent)).select(F.col("id").alias("a"), F.col("leader").alias("b"))
     )
     first = connected_components(_links(texts, stored(near, "leader-pairs"), size, percent))
 
@@ -216,8 +226,9 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     placed = stored(placed, "placed-keys")
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     members = stored(placed.join(apart, "key").join(traits.withColumnRenamed("doc_id", "id"), "id"), "open-keys")
+    may_link = _may_link("a.sketch", "b.sketch", "a.n_shingles", "b.n_shingles", percent)
     rest = (
-        members.alias("a").join(members.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _may_link(percent))
+        members.alias("a").join(members.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & may_link)
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     )
     links = _links(texts, stored(rest, "open-pairs"), size, percent)
