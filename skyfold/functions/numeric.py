@@ -19,7 +19,7 @@ _UNIT = 10**SCALE
 
 
 def units(x: Column) -> Column:
-    """A reading as a whole number of ``10**-SCALE`` units (NULL stays NULL)."""
+    """A reading as a whole number of ``10**-SCALE`` units (NULL and NaN give NULL)."""
     return (x.cast(f"decimal(24,{SCALE})") * F.lit(_UNIT)).cast("bigint")
 
 
@@ -27,9 +27,7 @@ def _round_ratio(num: Column, den: Column, decimals: int) -> Column:
     """``num / den`` units rounded half away from zero to ``decimals``, as a double."""
     q = den.cast("bigint") * F.lit(10 ** (SCALE - decimals))
     mag = F.abs(num.cast("bigint")) * 2 + q
-    # Integer floor division: the remainder is taken off first, so the
-    # quotient is a whole number and exact.
-    rounded = ((mag - F.pmod(mag, q * 2)) / (q * 2)).cast("bigint")
+    rounded = F.call_function("div", mag, q * 2)
     return (F.signum(num).cast("bigint") * rounded) / F.lit(float(10**decimals))
 
 
@@ -50,9 +48,9 @@ def round_half_away(x: Column, decimals: int) -> Column:
 
 def exact_mean(x: Column, decimals: int) -> Column:
     """Aggregate: mean of the non-NULL readings, rounded exactly."""
-    return mean_from_state(F.sum(units(x)), F.count(x), decimals)
+    return mean_from_state(F.sum(units(x)), F.count(units(x)), decimals)
 
 
 def exact_sum(x: Column, decimals: int) -> Column:
     """Aggregate: total of the non-NULL readings, rounded exactly."""
-    return sum_from_state(F.sum(units(x)), F.count(x), decimals)
+    return sum_from_state(F.sum(units(x)), F.count(units(x)), decimals)

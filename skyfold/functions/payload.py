@@ -25,9 +25,15 @@ _ZERO_NUMBER = r"^-?0+(\.0*)?([eE][+-]?[0-9]+)?$"
 
 
 def parse_object(body: Column) -> Column:
-    """VARIANT of a body that is one JSON object, else NULL."""
+    """VARIANT of a body that is one JSON object, else NULL.
+
+    The parser stops after the first value, so the body is read as the content
+    of an array: anything that follows the object then breaks the array or
+    becomes a second element.
+    """
     looks_like_object = body.rlike(r"^[ \t\r\n]*\{") & body.rlike(r"\}[ \t\r\n]*$")
-    return F.when(looks_like_object, F.try_parse_json(body))
+    items = F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
+    return F.when(F.variant_get(items, "$[1]", "variant").isNull(), F.variant_get(items, "$[0]", "variant"))
 
 
 def error_is_truthy(doc: Column) -> Column:

@@ -36,7 +36,7 @@ def _state_columns(metrics: Sequence[Metric]) -> list[Column]:
         x = F.col(m.source)
         if m.kind in ("mean", "sum"):
             seen.setdefault(f"_s_{m.source}", F.sum(units(x)))
-            seen.setdefault(f"_n_{m.source}", F.count(x))
+            seen.setdefault(f"_n_{m.source}", F.count(units(x)))
         elif m.kind == "max":
             seen.setdefault(f"_max_{m.source}", F.max(x))
         elif m.kind == "min":

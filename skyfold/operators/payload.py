@@ -91,7 +91,7 @@ def _hour_rows(measures: tuple[Measure, ...]) -> Column:
         fields = [i.alias("position"), t.alias("time")]
         for m in measures:
             v = F.get(F.col(f"hourly.{m.name}"), i)
-            fields.append((v.cast("bigint") if m.whole else v).alias(m.name))
+            fields.append((v.try_cast("bigint") if m.whole else v).alias(m.name))
         return F.struct(*fields)
 
     return F.transform(F.col("hourly.time"), one_hour)
@@ -101,7 +101,8 @@ def flatten(decoded: DataFrame, measures: tuple[Measure, ...] = MEASURES) -> Dat
     """One row per reply and position of ``hourly.time``, location from the reply row.
 
     ``extracted_at`` is the run instant ``requested_at``; whole-number
-    percentages written as ``50.0`` become integers.
+    percentages written as ``50.0`` become integers, and one too large for an
+    integer becomes NULL.
     """
     rows = decoded.select(
         "response_id", "city", "country", "latitude", "longitude",

@@ -127,7 +127,7 @@ def missing_hours(silver: DataFrame) -> DataFrame:
     """
     bounds = silver.groupBy("city").agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
     first = F.timestamp_seconds(F.ceil(F.unix_seconds("lo") / 3600) * 3600)
-    hours = bounds.select(
+    hours = bounds.filter(first <= F.col("hi")).select(
         "city", F.explode(F.sequence(first, F.col("hi"), F.expr("INTERVAL 1 HOUR"))).alias("time")
     )
     return absent_from(hours, silver)

@@ -119,11 +119,11 @@ def repair_duplicates(silver: DataFrame, target: VersionedTable) -> DataFrame:
 def event_date_layout(silver: DataFrame, target: VersionedTable) -> DataFrame:
     """Rewrite Silver partitioned by the UTC date of ``time``.
 
-    Rows are clustered by date before the write, so each task writes a few
-    date folders instead of one small file per date.
+    Rows are clustered by date before the write, so each task writes few
+    date folders. Days too large for one task are split over several.
     """
     cols = silver.columns
-    laid = silver.withColumn(EVENT_DATE, utc_date("time")).repartition(EVENT_DATE)
+    laid = silver.withColumn(EVENT_DATE, utc_date("time")).hint("rebalance", EVENT_DATE)
     target.replace(laid, partition_by=[EVENT_DATE])
     return target.read(drop=[EVENT_DATE]).select(*cols)
 

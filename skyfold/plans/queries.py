@@ -63,7 +63,11 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.rejected(_decoded(spark, folder))
+    """Write the replies that yield no Bronze rows to a folder of their own and read it back."""
+    rejected = PL.rejected(_decoded(spark, folder))
+    path = run_folder(spark, "rejected_responses")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def window_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,4 +291,4 @@ def flagship(spark: SparkSession, folder: str) -> DataFrame:
     first, and rolled up per place and UTC day without any stored state.
     """
     rows = S.to_silver(S.first_per_key(S.keyed(_bronze(spark, folder)).drop("source_file", "extracted_date")))
-    return G.newest_first(G.daily_rollup(rows.filter(F.col("country").isNotNull())))
+    return G.newest_first(G.daily_rollup(rows))

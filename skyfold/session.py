@@ -51,8 +51,8 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run Python on executors (the forecast fetch, the name
     normaliser) call this. A cluster that installs the package on its
     executors, or passes it with ``--py-files``, needs nothing; otherwise a
-    zip of the package is written under the shared checkpoint folder and
-    added with ``addPyFile``.
+    zip of the package is written under the shared checkpoint folder, or beside
+    the driver if that folder isn't a mounted one, and added with ``addPyFile``.
     """
     import os
     import zipfile
@@ -64,7 +64,8 @@ def ship_package(spark: SparkSession) -> None:
     root = shared_root(spark)
     local = root[len("file:"):] if root.startswith("file:") else root
     if "://" in local:
-        return
+        # Spark itself sends the archive from here to the executors.
+        local = tempfile.mkdtemp(prefix="skyfold-")
     folder = os.path.join(local, f"pyfiles-{uuid.uuid4().hex[:12]}")
     os.makedirs(folder, exist_ok=True)
     archive = os.path.join(folder, "skyfold.zip")

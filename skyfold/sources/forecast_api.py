@@ -1,7 +1,7 @@
 """Distributed fetch of hourly forecast documents, one request per location and run.
 
 Requests are rows of a DataFrame; ``mapInPandas`` sends each partition's
-requests through one transport (one connection pool per task), so the
+requests through one transport, so the
 number of partitions caps how many requests run at once. A request is
 tried up to ``attempts`` times: a transport error (timeout, refused
 connection), an HTTP status of 400 or more, a body that is not one JSON
@@ -16,6 +16,7 @@ written out once and read back before anything else uses it (see
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
@@ -87,7 +88,7 @@ class UrlTransport:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as exc:
             return exc.code, exc.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, TimeoutError, OSError) as exc:
+        except (OSError, http.client.HTTPException) as exc:
             raise TransportError(str(exc)) from exc
 
 
@@ -157,7 +158,8 @@ def fetch(requests: DataFrame, endpoint: str, transport_factory: Callable[[], ob
 
     ``requests`` needs latitude, longitude, past_days and forecast_days;
     all its columns are kept and ``attempts``, ``error``, ``body`` and
-    ``attempt_log`` are added. ``parallelism`` sets the number of tasks,
+    ``attempt_log`` are added. A row without coordinates isn't asked for; it
+    gets an error and no tries. ``parallelism`` sets the number of tasks,
     and with it the number of requests in flight at once.
     """
     ship_package(requests.sparkSession)
@@ -170,6 +172,9 @@ def fetch(requests: DataFrame, endpoint: str, transport_factory: Callable[[], ob
         for frame in frames:
             results = []
             for row in frame.to_dict("records"):
+                if pd.isna(row["latitude"]) or pd.isna(row["longitude"]):
+                    results.append({"attempts": 0, "error": "location without coordinates", "body": None, "attempt_log": []})
+                    continue
                 req = Request(endpoint, request_params(row, measures), timeout_s, row)
                 results.append(fetch_one(transport, req, attempts, backoff_s, sleep))
             extra = pd.DataFrame(results, columns=list(FETCH_COLUMNS.fieldNames()), index=frame.index)

@@ -99,9 +99,10 @@ class AppendTable:
         w.parquet(join_path(self.data_path, f"{self.LOAD_COLUMN}={load_id}"))
         return load_id
 
-    def loads(self) -> list[str]:
+    def loads(self, starting_with: str = "") -> list[str]:
+        """Ids of the committed loads, or of those that start with a given text."""
         prefix = f"{self.LOAD_COLUMN}="
-        done = [n for n in list_dirs(self.spark, self.data_path) if n.startswith(prefix)]
+        done = [n for n in list_dirs(self.spark, self.data_path) if n.startswith(prefix + starting_with)]
         return [n[len(prefix):] for n in done
                 if path_exists(self.spark, join_path(self.data_path, n, "_SUCCESS"))]
 
@@ -199,8 +200,3 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         df = self.spark.read.parquet(path)
         return df.drop(*drop) if drop else df
-
-
-def stamp_column(name: str = "loaded_at"):
-    """The statement's instant, fixed for one query."""
-    return F.current_timestamp().alias(name)

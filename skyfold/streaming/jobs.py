@@ -24,10 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from skyfold.operators import gold as G
 from skyfold.operators import payload as PL
 from skyfold.plans import jobs as J
-from skyfold.schemas import bronze_schema, gold_columns
+from skyfold.schemas import gold_columns
 from skyfold.sources import bronze as B
 from skyfold.sources.store import AppendTable, join_path
-from skyfold.streaming.sinks import UpdateLog, batch_load_id, committed
+from skyfold.streaming.sinks import UpdateLog, batch_load_id, batch_prefix, query_id
 
 RUN_LOCATION_KEYS = ("requested_at", "location_id")
 
@@ -36,19 +36,22 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def landed_rows(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_rows(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None,
+                streamed: bool = False) -> DataFrame:
     """Streaming scan of the NDJSON landing folder with the Bronze schema.
 
     Files are taken oldest first; ``extracted_date`` comes from the folder.
+    ``streamed`` reads what :func:`bronze_stream` landed instead of what batch
+    jobs did.
     """
     reader = (
-        spark.readStream.schema(bronze_schema())
+        spark.readStream.schema(B.line_schema())
         .option("pathGlobFilter", B.ROW_FILE_GLOB)
-        .option("timestampFormat", B.TIMESTAMP_FORMAT)
+        .option("columnNameOfCorruptRecord", B.line_schema().fieldNames()[-1])
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(B.landing_path(landing_root))
+    return B.typed_rows(reader.json(B.landing_path(landing_root, streamed)))
 
 
 def bronze_stream(responses: DataFrame, landing_root: str, rejected_path: str, checkpoint: str,
@@ -67,7 +70,7 @@ def bronze_stream(responses: DataFrame, landing_root: str, rejected_path: str, c
         .option("encoding", "UTF-8")
         .option("timestampFormat", B.TIMESTAMP_FORMAT)
         .option("checkpointLocation", join_path(checkpoint, "bronze"))
-        .option("path", B.landing_path(landing_root))
+        .option("path", B.landing_path(landing_root, streamed=True))
     )
     quarantine = (
         PL.rejected(decoded).writeStream.format("parquet")
@@ -86,11 +89,12 @@ def silver_stream(batches: DataFrame, table: AppendTable, checkpoint: str, dedup
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if committed(table.loads(), batch_id):
+        query = query_id(batch)
+        if table.loads(batch_prefix(query, batch_id)):
             return
         batch.persist()
         try:
-            J.load_silver(table, batch, dedupe_batch=dedupe_batch, load_id=batch_load_id(batch_id))
+            J.load_silver(table, batch, dedupe_batch=dedupe_batch, load_id=batch_load_id(query, batch_id))
         finally:
             batch.unpersist()
 
