@@ -225,7 +225,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     placed = shared.select("key", "id").join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = stored(placed, "placed-keys")
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    members = stored(placed.join(apart, "key").join(traits.withColumnRenamed("doc_id", "id"), "id"), "open-keys")
+    members = placed.join(apart, "key").join(traits.withColumnRenamed("doc_id", "id"), "id")
     may_link = _may_link("a.sketch", "b.sketch", "a.n_shingles", "b.n_shingles", percent)
     rest = (
         members.alias("a").join(members.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & may_link)
