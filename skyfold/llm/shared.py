@@ -16,7 +16,7 @@ from skyfold.session import run_folder
 MAP_BITS = 24
 
 #: Bytes of text that one step of a Python worker handles together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -45,10 +45,15 @@ def flagged(flags: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each piece holds about SLICE_BYTES of ``column``, or one row."""
+    """Cut Arrow batches so that each piece holds about SLICE_BYTES of ``column``, or one row.
+
+    Python workers live on after a task, so memory that Arrow no longer needs is
+    given back after each piece.
+    """
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype=np.int64)
         piece = (np.cumsum(sizes) - sizes) // SLICE_BYTES
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(piece)) + 1, [len(piece)]]) if len(piece) else []
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
