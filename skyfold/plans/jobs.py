@@ -22,6 +22,7 @@ from skyfold.operators import silver as S
 from skyfold.schemas import silver_schema
 from skyfold.session import shared_root
 from skyfold.sources import bronze as B
+from skyfold.sources.day_table import DayTable
 from skyfold.sources.store import AppendTable, VersionedTable, join_path
 
 EVENT_DATE = "event_date"
@@ -131,7 +132,13 @@ def event_date_layout(silver: DataFrame, target: VersionedTable) -> DataFrame:
 # ---------------------------------------------------------------- Gold
 
 
-def refresh_gold(silver: DataFrame, target: VersionedTable,
+def gold_by_day(spark: SparkSession, root: str) -> DayTable:
+    """A Gold table at ``root`` of which a merge rewrites only the days it touches."""
+    schema = G.daily_rollup(spark.createDataFrame([], silver_schema())).schema
+    return DayTable(spark, root, schema, F.col("fecha"))
+
+
+def refresh_gold(silver: DataFrame, target: VersionedTable | DayTable,
                  updated_at: Column | None = None) -> DataFrame:
     """Replace Gold with the daily rollup of the whole of ``silver``.
 
@@ -151,13 +158,14 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
     return cond
 
 
-def merge_gold(gold: DataFrame, silver: DataFrame, touched_rows: DataFrame, target: VersionedTable,
+def merge_gold(silver: DataFrame, touched_rows: DataFrame, target: DayTable,
                updated_at: Column | None = None) -> DataFrame:
     """Recompute only the place-days that ``touched_rows`` fall in, and merge.
 
     Touched groups are recomputed from the whole of ``silver`` (read only
     over the touched hour span) and replace their Gold rows; new groups are
-    added and every other row is copied unchanged, stamp included. Keys
+    added. Other rows of a touched day are copied unchanged, stamp included,
+    and days that no touched row falls in are neither read nor written. Keys
     compare NULL-safe, so a NULL country is a group of its own.
     """
     keys = list(G.DAY_KEYS)
@@ -165,16 +173,16 @@ def merge_gold(gold: DataFrame, silver: DataFrame, touched_rows: DataFrame, targ
     span = touched_rows.agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
     lo_hi = span.select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
     if lo_hi is None or lo_hi["lo"] is None:
-        target.replace(gold)
-        return target.read()
+        return G.newest_first(target.read())
     day_lo = F.timestamp_micros(F.lit(lo_hi["lo"] - lo_hi["lo"] % 86_400_000_000))
     day_hi = F.timestamp_micros(F.lit(lo_hi["hi"] - lo_hi["hi"] % 86_400_000_000 + 86_400_000_000 - 1))
     window = G.with_day(silver.filter((F.col("time") >= day_lo) & (F.col("time") <= day_hi)))
     t = touched.alias("t")
     affected = window.alias("w").join(t, _null_safe_keys(window.alias("w"), t, keys), "left_semi")
     fresh = G.finalize(G.rollup_state(affected, keys), keys, updated_at=updated_at)
-    kept = gold.alias("g").join(t, _null_safe_keys(gold.alias("g"), t, keys), "left_anti")
-    target.replace(kept.unionByName(fresh))
+    gold = target.read(target.days_of(touched)).alias("g")
+    kept = gold.join(t, _null_safe_keys(gold, t, keys), "left_anti")
+    target.replace_days(kept.unionByName(fresh))
     return G.newest_first(target.read())
 
 

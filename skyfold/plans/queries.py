@@ -267,10 +267,10 @@ def bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Gold from the history, then a Silver load, then a merge of touched days only."""
     table, root = _silver_on_history(spark, folder, "gold_incremental_refresh")
-    target = VersionedTable(spark, join_path(root, "gold"))
-    gold = J.refresh_gold(table.read(), target)
+    target = J.gold_by_day(spark, join_path(root, "gold"))
+    J.refresh_gold(table.read(), target)
     loaded = J.load_silver(table, _bronze(spark, folder))
-    return J.merge_gold(target.read(), loaded.silver(), loaded.appended(), target)
+    return J.merge_gold(loaded.silver(), loaded.appended(), target)
 
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,75 @@
+"""A Parquet table kept by day, of which a merge rewrites only the days it touches."""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from skyfold.sources.store import join_path, list_dirs, path_exists
+
+DAY_FOLDER = "stored_day"
+NO_DAY = "none"
+_WHOLE, _SOME_DAYS = "all", "days"
+
+
+class DayTable:
+    """Rows stored by day, in versions that hold the whole table or only some days.
+
+    Readers take each day from the newest committed version that holds it, and
+    look no further back than the last version that held the whole table. A
+    failed write leaves every day as it was; replaced copies are kept.
+
+    ``day`` computes the date of a row; rows without one form a day of their
+    own. What the driver handles is a list of days, never rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, day: Column):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.day = F.coalesce(day.cast("string"), F.lit(NO_DAY))
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The distinct days of ``rows``, one short text each."""
+        return sorted(r[0] for r in rows.select(self.day).distinct().collect())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, _WHOLE)
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace each day that ``rows`` has a row of; other days are not rewritten."""
+        self._write(rows, _SOME_DAYS)
+
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of all days, or of the given ones."""
+        folders = self._current_folders()
+        wanted = folders.keys() if days is None else folders.keys() & set(days)
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[folders[day] for day in sorted(wanted)])
+
+    def _write(self, rows: DataFrame, extent: str) -> None:
+        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{extent}"
+        # Small days share a task and large ones are split over several.
+        laid = rows.select(*self.schema.fieldNames(), self.day.alias(DAY_FOLDER)).hint("rebalance", DAY_FOLDER)
+        laid.write.mode("errorifexists").partitionBy(DAY_FOLDER).parquet(join_path(self.root, version))
+
+    def _current_folders(self) -> dict[str, str]:
+        """Folder of the newest committed copy of each day."""
+        folders: dict[str, str] = {}
+        for version in reversed([n for n in list_dirs(self.spark, self.root) if n.startswith("v=")]):
+            path = join_path(self.root, version)
+            if not path_exists(self.spark, join_path(path, "_SUCCESS")):
+                continue
+            for name in list_dirs(self.spark, path):
+                if name.startswith(f"{DAY_FOLDER}="):
+                    folders.setdefault(name.split("=", 1)[1], join_path(path, name))
+            if version.endswith(_WHOLE):
+                break
+        return folders

@@ -31,6 +31,28 @@ def test_incremental_gold_equals_full_rebuild(spark):
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
 
 
+def test_merge_rewrites_only_touched_days(spark):
+    history = T.hourly_history(spark, data_folder("sf0.001"))
+    root = os.path.join(_scratch(spark), "gold")
+    target = J.gold_by_day(spark, root)
+    before = J.refresh_gold(history, target).cache()
+    day = before.agg(F.max("fecha")).first()[0]
+    touched = history.filter(F.to_date("time") == F.lit(day)).limit(1)
+    after = J.merge_gold(history, touched, target)
+    newest = os.path.join(root, max(n for n in os.listdir(root) if n.startswith("v=")))
+    assert [n for n in os.listdir(newest) if n.startswith("stored_day=")] == [f"stored_day={day}"]
+    assert after.count() == before.count()
+    changed = after.exceptAll(before).collect()
+    assert len(changed) == 1 and changed[0].fecha == day
+
+
+def test_merge_of_nothing_and_empty_gold(spark):
+    history = T.hourly_history(spark, data_folder("sf0.001"))
+    target = J.gold_by_day(spark, os.path.join(_scratch(spark), "gold"))
+    assert J.refresh_gold(history.limit(0), target).count() == 0
+    assert J.merge_gold(history, history.limit(0), target).count() == 0
+
+
 def test_refresh_returns_newest_day_first(spark):
     rows = Q.refresh_gold(spark, data_folder("sf0.01")).select("fecha", "city").collect()
     keys = [(r.fecha, r.city) for r in rows]
