@@ -9,8 +9,10 @@ extended so far that two similar texts still share a combination:
 
 * A text of n shingles can lack at most ``e = n - ceil(t * n)`` of them in a
   similar text, so among any e + 1 rare shingles one is shared.
-* With only r <= e rare shingles, 2 * (e - r) + 2 frequent ones follow. The
-  differences of both texts can't part all shared neighbours among them.
+* With only r <= e rare shingles, 2 * (e - r) + 2 frequent ones follow, and one
+  more if a similar text can hold a further shingle while e are missing from it.
+  The differences of both texts can't part all shared neighbours among them, as
+  long as the threshold is above two thirds.
 
 Texts that share a key are candidates, and candidates are verified on their
 whole sets. A group that shares a key is never expanded into pairs as such:
@@ -97,11 +99,11 @@ def _frequent_shingles(texts: DataFrame, size: int, frequent: int) -> np.ndarray
 
 def index_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """Index keys of one text: single rare shingles, then pairs of neighbouring frequent ones."""
-    spare = len(shingles) - -(-percent * len(shingles) // 100)
+    spare, spare_of_next = (n - -(-percent * n // 100) for n in (len(shingles), len(shingles) + 1))
     rare = shingles[~common][: spare + 1]
     if len(rare) > spare:
         return rare
-    rest = shingles[common][: 2 * (spare - len(rare)) + 2]
+    rest = shingles[common][: spare + spare_of_next - 2 * len(rare) + 2]
     pairs = mix(rest[:-1] * np.uint64(0x9E3779B97F4A7C15) + rest[1:]) if len(rest) > 1 else rest
     return np.concatenate([rare, pairs])
 

@@ -102,6 +102,15 @@ def test_similar_groups_match_all_pairs(spark, seed, frequent):
     assert found == dict(enumerate(brute_groups(texts)))
 
 
+def test_frequent_texts_link_with_their_extensions(spark):
+    """An added word makes 5 shingles of 4, which is a similarity of exactly 80%."""
+    draw = random.Random(4)
+    pairs = [(" ".join(own[:8]), " ".join(own)) for own in (words(draw, 9, 10**9) for _ in range(40))]
+    texts = [text for pair in pairs for text in pair for _ in range(40)]
+    found = {r["doc_id"]: r["component_id"] for r in similar_groups(documents(spark, texts)).collect()}
+    assert found == {k: k - k % 80 for k in range(len(texts))}
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     text = " ".join(words(random.Random(3), 50))
     docs = documents(spark, [None, text, text.upper(), text + " end", "", "other"])
