@@ -3,7 +3,9 @@
 A vector is rotated at random and assigned to the nearest signed axis. Rotations
 are three rounds of random signs and a Hadamard transform. Several tables, each
 with its own rotation, index all vectors; a query looks into the cells of its
-nearest axes in every table, and what it finds is ranked by exact distance.
+nearest axes in every table, and what it finds is ranked by exact distance. Small
+tables and those with few different vectors leave most cells empty, so a query
+that finds too few there is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyfold.llm.shared import stored
 from skyfold.session import ship_package
 
 #: Tables of the index, and the cells of each table that a query looks into.
@@ -91,9 +94,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, tables:
 
     Both frames have the columns vec_id and embedding. score is the Euclidean
     distance in double precision; ties go to the smaller id, and a row never finds
-    its own id. Vectors that are null or zero, or hold null or non-finite numbers,
-    take no part, and neither do those of another length than most. Cells with many
-    vectors are dealt out over several tasks, with every query sent to each.
+    its own id. A query gets fewer than k rows only if there are no more candidates.
+    Vectors that are null or zero, or hold null or non-finite numbers, take no part,
+    and neither do those of another length than most. Cells with many vectors are
+    dealt out over several tasks, with every query sent to each.
     """
     ship_package(vectors.sparkSession)
 
@@ -103,22 +107,32 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, tables:
     own, asked = rows(vectors), rows(queries)
     lengths = own.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     width, total = lengths or (0, 0)
-    n_queries = asked.count()
-    shares, query_shares = -(-total // BLOCK) or 1, -(-n_queries // QUERY_BLOCK) or 1
+    shares = -(-total // BLOCK) or 1
     kind = dict(own.dtypes)["vector"]
     schema = f"place int, id long, vector {kind}"
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    same = F.size("vector") == width
-    index = own.where(same).mapInArrow(partial(_cells, tables=tables, probes=1), schema).withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int")).withColumn("query_share", every(query_shares))
-    looks = asked.where(same).mapInArrow(partial(_cells, tables=tables, probes=probes), schema).withColumn("query_share", F.pmod(F.xxhash64("id"), F.lit(query_shares)).cast("int")).withColumn("share", every(shares))
-    keys = ("place", "share", "query_share")
+    def one_of(n: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
 
     def rank(candidates: pa.Table, looking: pa.Table) -> pa.Table:
         return _nearest(candidates, looking, k)
 
-    found = index.groupBy(*keys).cogroup(looks.groupBy(*keys)).applyInArrow(rank, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def best(index: DataFrame, looks: DataFrame, n_queries: int, *place: str) -> DataFrame:
+        query_shares = -(-n_queries // QUERY_BLOCK) or 1
+        keys = (*place, "share", "query_share")
+        index = index.withColumn("share", one_of(shares)).withColumn("query_share", every(query_shares))
+        looks = looks.withColumn("query_share", one_of(query_shares)).withColumn("share", every(shares))
+        found = index.groupBy(*keys).cogroup(looks.groupBy(*keys)).applyInArrow(rank, "query_id long, vec_id long, score double")
+        order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    own, asked = (df.where(F.size("vector") == width) for df in (own, asked))
+    index, looks = (df.mapInArrow(partial(_cells, tables=tables, probes=n), schema) for df, n in ((own, 1), (asked, probes)))
+    found = stored(best(index, looks, asked.count(), "place"), "nearest-in-cells")
+    full = found.where(F.col("rank") == k).select("query_id")
+    short = asked.join(full, asked["id"] == full["query_id"], "left_anti")
+    n_short = short.count()
+    return found.join(full, "query_id", "left_semi").unionAll(best(own, short, n_short)) if n_short else found

@@ -73,3 +73,17 @@ def test_nearest_vectors_recall_and_order(spark):
     assert found["query_id"].nunique() == 41 and hits >= 0.9 * 410
     assert found[found["query_id"] == 5].iloc[0]["vec_id"] == 7
     assert nearest_vectors(table.limit(0), table).count() == 0
+
+
+@pytest.mark.parametrize(("different", "copies"), [(4, 1), (10, 1), (1, 30)])
+def test_nearest_vectors_are_complete_in_sparse_cells(spark, different, copies):
+    vectors = np.tile(np.random.default_rng(3).normal(size=(different, 64)), (copies, 1))
+    vectors = np.concatenate([vectors, np.random.default_rng(4).normal(size=(1, 64))])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest_vectors(table, table).collect()}
+    want = {}
+    for query, vector in enumerate(vectors):
+        far = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
+        others = [k for k in np.lexsort((np.arange(len(far)), far)).tolist() if k != query]
+        want |= {(query, place): k for place, k in enumerate(others[:10], 1)}
+    assert found == want
