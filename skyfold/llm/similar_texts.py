@@ -241,6 +241,20 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
 
 
 def one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Keep the row with the smallest doc_id of each group of similar texts, with all its columns."""
-    gone = similar_groups(docs, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias("similar_to_another"))
-    return docs.join(gone, docs["doc_id"] == F.col("similar_to_another"), "left_anti")
+    """Keep the row with the smallest doc_id of each group of similar texts, with all its columns.
+
+    Of fully repeated rows one counts. Rows that share an id, or have none, are
+    grouped by their own texts. A missing id counts as the smallest.
+    """
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("repeated_id")), "repeated-ids")
+    if repeated.isEmpty():
+        gone = similar_groups(docs, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias("similar_to_another"))
+        return docs.join(gone, docs["doc_id"] == F.col("similar_to_another"), "left_anti")
+    again = docs["doc_id"].eqNullSafe(F.col("repeated_id"))
+    rows = (
+        docs.join(repeated, again, "left_anti").withColumn("row_for_grouping", F.col("doc_id").cast("long"))
+        .unionAll(docs.join(repeated, again, "left_semi").distinct().withColumn("row_for_grouping", F.xxhash64(*docs.columns)))
+    )
+    groups = similar_groups(rows.select(F.col("row_for_grouping").alias("doc_id"), "text"), size, percent).select(F.col("doc_id").alias("row_for_grouping"), "component_id")
+    first = groups.join(rows.select("row_for_grouping", "doc_id"), "row_for_grouping").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_for_grouping")).alias("first"))
+    return rows.join(first.select("first.row_for_grouping"), "row_for_grouping", "left_semi").select(*docs.columns)

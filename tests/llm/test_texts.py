@@ -119,6 +119,15 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert one_per_group(documents(spark, [])).count() == 0
 
 
+def test_repeated_ids_are_grouped_by_row(spark):
+    draw = random.Random(9)
+    a, b, c = (" ".join(words(draw, 50)) for _ in range(3))
+    rows = [(0, a), (1, b), (1, b), (2, c), (2, a + " end"), (3, None), (3, None), (4, c), (None, "other"), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(0, a), (2, c), (3, None), (None, "other"), (None, b)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(k, k + 1) for k in range(200)] + [(500, 500), (301, 300), (300, 301)]
     found = {(r["node"], r["component"]) for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
