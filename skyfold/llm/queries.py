@@ -11,6 +11,9 @@ from skyfold.llm.main_text import main_text
 from skyfold.llm.mixing import mixed
 from skyfold.llm.nearest import nearest_vectors
 from skyfold.llm.packing import packed
+from skyfold.llm.periodic_runs import periodic_runs
+from skyfold.llm.personal_data import personal_data
+from skyfold.llm.phrases import phrases
 from skyfold.llm.similar_texts import similar_groups
 
 
@@ -73,3 +76,39 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = table(spark, folder, "pages")
     return pages.select("page_id", "url", main_text(pages).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: Kinds of personal data that are counted and summed up on their own.
+MAIN_KINDS = ("email", "ip", "card", "phone")
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in every document, with counts of the main kinds and a checksum of their places."""
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = personal_data(table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *(F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in MAIN_KINDS),
+        F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(*MAIN_KINDS))), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases(table(spark, folder, "documents"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its most repetitive one, and checksums of all runs and of the text without them."""
+    runs = F.col("runs")
+    # Runs come by start and period, so among equals the first stays.
+    most = F.aggregate(runs, F.get(runs, 0), lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = periodic_runs(docs).withColumn("most", most)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.call_function("div", F.col("most.length") * 1000, F.col("most.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
