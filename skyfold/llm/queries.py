@@ -88,10 +88,13 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     found = personal_data(table(spark, folder, "documents"))
     return found.select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in MAIN_KINDS),
-        F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(*MAIN_KINDS))), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in MAIN_KINDS),
+        F.sha2(places(of(*MAIN_KINDS)), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
     )
 
 
