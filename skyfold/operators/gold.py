@@ -111,6 +111,18 @@ def daily_rollup(silver: DataFrame, metrics: Sequence[Metric] = DAILY_METRICS,
     return finalize(state, DAY_KEYS, metrics, updated_at)
 
 
+def freshness(gold: DataFrame, silver: DataFrame) -> DataFrame:
+    """Newest Gold day and newest Silver hour of every place that either table holds.
+
+    ``lag_days`` is how many days Gold is behind, NULL for a place that only one table
+    has. One aggregation of both tables matches places with NULL parts too.
+    """
+    days = gold.select(*LOCATION_COLUMNS, F.col("fecha").alias("day"), F.lit(None).cast("timestamp").alias("hour"))
+    hours = silver.select(*LOCATION_COLUMNS, F.lit(None).cast("date").alias("day"), F.col("time").alias("hour"))
+    newest = days.unionAll(hours).groupBy(*LOCATION_COLUMNS).agg(F.max("day").alias("newest_day"), F.max("hour").alias("newest_time"))
+    return newest.withColumn("lag_days", F.datediff(utc_date("newest_time"), "newest_day"))
+
+
 def newest_first(gold: DataFrame) -> DataFrame:
     """Gold ordered by day descending, then city ascending."""
     return gold.orderBy(F.col("fecha").desc(), F.col("city").asc())

@@ -65,7 +65,7 @@ def name_collisions(bronze: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(StringType())
-def _normalize_name(names: pd.Series) -> pd.Series:
+def normalized_name(names: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, lower case."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
@@ -80,7 +80,7 @@ def city_name_variants(locations: DataFrame, bronze: DataFrame) -> DataFrame:
     counts = bronze.filter(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
     registry = locations.filter(F.col("city").isNotNull()).select("city").distinct()
     texts = counts.join(registry, "city", "full_outer").select("city", F.coalesce("rows", F.lit(0)).alias("rows"))
-    normalized = texts.withColumn("normalized", _normalize_name("city"))
+    normalized = texts.withColumn("normalized", normalized_name("city"))
     grouped = normalized.groupBy("normalized").agg(
         F.array_sort(F.collect_list("city")).alias("variants"),
         F.sum("rows").cast("bigint").alias("rows"),

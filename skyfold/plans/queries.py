@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import gold as G
 from skyfold.operators import payload as PL
+from skyfold.operators import places as P
 from skyfold.operators import quality as Q
 from skyfold.operators import runs as R
+from skyfold.operators import series as TS
 from skyfold.operators import silver as S
 from skyfold.operators import sketches as K
 from skyfold.plans import jobs as J
@@ -171,6 +173,10 @@ def revision_spread(spark: SparkSession, folder: str) -> DataFrame:
     return Q.revision_spread(_bronze(spark, folder))
 
 
+def reading_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return TS.reading_versions(_bronze(spark, folder))
+
+
 def forecast_error_by_lead(spark: SparkSession, folder: str) -> DataFrame:
     return Q.forecast_error_by_lead(_bronze(spark, folder))
 
@@ -206,6 +212,10 @@ def monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return G.monthly_rollup(_history(spark, folder))
 
 
+def hourly_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return TS.hourly_outliers(_history(spark, folder))
+
+
 def approx_daily_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return K.approx_daily_temperature_quantiles(_history(spark, folder))
 
@@ -237,6 +247,16 @@ def load_silver_by_location(spark: SparkSession, folder: str) -> DataFrame:
     return J.load_silver_by_location(table, _bronze(spark, folder), join_path(root, "rejected")).silver()
 
 
+def gold_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far daily metrics of the stored history lag behind a history with all landed rows."""
+    return G.freshness(G.daily_rollup(_history(spark, folder)), load_silver_by_location(spark, folder))
+
+
+def unify_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily metrics with renamed or slightly moved places under their registry entry."""
+    return G.daily_rollup(P.unified_hours(_history(spark, folder), _bronze(spark, folder), T.locations(spark, folder)))
+
+
 def upsert_silver_latest(spark: SparkSession, folder: str) -> DataFrame:
     target = VersionedTable(spark, join_path(run_folder(spark, "upsert_silver_latest"), "silver"))
     return J.upsert_latest(spark, _history(spark, folder), _bronze(spark, folder), target)

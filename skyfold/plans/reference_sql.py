@@ -27,7 +27,7 @@ def stamped_statements() -> dict[str, str]:
 
 
 # Stamp column of the jobs in ``stamped_statements``.
-STAMP_COLUMNS = {"refresh_gold": "gold_updated_at"}
+STAMP_COLUMNS = {"refresh_gold": "gold_updated_at", "unify_places": "gold_updated_at"}
 
 
 def stamp_column(name: str) -> str:
