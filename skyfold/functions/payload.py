@@ -25,15 +25,16 @@ _ZERO_NUMBER = r"^-?0+(\.0*)?([eE][+-]?[0-9]+)?$"
 
 
 def parse_object(body: Column) -> Column:
-    """VARIANT of a body that is one JSON object, else NULL.
+    """VARIANT of a body that is one JSON object, else NULL. Of a repeated key the last value counts.
 
-    The parser stops after the first value, so the body is read as the content
-    of an array: anything that follows the object then breaks the array or
-    becomes a second element.
+    The parser stops after the first value, so the body is read as the first of two
+    elements of an array. If anything follows the object, the second element is
+    missing, another one, or not the last.
     """
     looks_like_object = body.rlike(r"^[ \t\r\n]*\{") & body.rlike(r"\}[ \t\r\n]*$")
-    items = F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
-    return F.when(F.variant_get(items, "$[1]", "variant").isNull(), F.variant_get(items, "$[0]", "variant"))
+    items = F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), body, F.lit(",1]"))))
+    alone = (F.try_variant_get(items, "$[1]", "int") == 1) & F.variant_get(items, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(items, "$[0]", "variant"))
 
 
 def error_is_truthy(doc: Column) -> Column:

@@ -92,12 +92,3 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
 def floor_hours_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole hours from ``earlier`` to ``later``, rounded down (negative for the past)."""
     return F.floor(hours_between(later, earlier)).cast("bigint")
-
-
-def iso_utc_text(ts: Column | str) -> Column:
-    """Run-stamp text ``yyyy-MM-ddTHH:mm:ssZ``, with microseconds only when present."""
-    t = _col(ts)
-    whole = F.unix_micros(t) % 1_000_000 == 0
-    return F.when(whole, F.date_format(t, "yyyy-MM-dd'T'HH:mm:ssXXX")).otherwise(
-        F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    )

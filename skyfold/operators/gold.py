@@ -1,7 +1,7 @@
 """Silver → Gold rollups: daily (and monthly) metrics per place.
 
 A rollup is computed in two steps. ``rollup_state`` aggregates mergeable
-partial state per group (exact unit sums, counts, extremes, rows); Spark
+partial state per group (exact totals, extremes, rows); Spark
 combines it map-side before the shuffle. ``finalize`` turns state into the
 rounded metrics. Batch refreshes, incremental merges and the streaming
 rollup all share these two steps, so they agree to the last digit.
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyfold.functions.numeric import mean_from_state, round_half_away, sum_from_state, units
+from skyfold.functions.numeric import mean_of, round_half_away, sum_of, total
 from skyfold.functions.time import utc_date, utc_month
 from skyfold.schemas import (
     COUNT_COLUMN,
@@ -35,8 +35,7 @@ def _state_columns(metrics: Sequence[Metric]) -> list[Column]:
     for m in metrics:
         x = F.col(m.source)
         if m.kind in ("mean", "sum"):
-            seen.setdefault(f"_s_{m.source}", F.sum(units(x)))
-            seen.setdefault(f"_n_{m.source}", F.count(units(x)))
+            seen.setdefault(f"_total_{m.source}", total(x))
         elif m.kind == "max":
             seen.setdefault(f"_max_{m.source}", F.max(x))
         elif m.kind == "min":
@@ -59,21 +58,6 @@ def rollup_state(rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]
     return rows.groupBy(*keys).agg(*_state_columns(metrics))
 
 
-def merge_state(state: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine several state rows per group into one."""
-    aggs = []
-    for c in state.columns:
-        if c in keys:
-            continue
-        if c.startswith("_max_"):
-            aggs.append(F.max(c).alias(c))
-        elif c.startswith("_min_"):
-            aggs.append(F.min(c).alias(c))
-        else:
-            aggs.append(F.sum(c).alias(c))
-    return state.groupBy(*keys).agg(*aggs)
-
-
 def finalize(state: DataFrame, keys: Sequence[str], metrics: Sequence[Metric] = DAILY_METRICS,
              updated_at: Column | None | bool = None, carry: Sequence[str] = ()) -> DataFrame:
     """Rounded metrics, the row count and the refresh stamp from state.
@@ -84,9 +68,9 @@ def finalize(state: DataFrame, keys: Sequence[str], metrics: Sequence[Metric] =
     out = []
     for m in metrics:
         if m.kind == "mean":
-            v = mean_from_state(F.col(f"_s_{m.source}"), F.col(f"_n_{m.source}"), m.decimals)
+            v = mean_of(F.col(f"_total_{m.source}"), m.decimals)
         elif m.kind == "sum":
-            v = sum_from_state(F.col(f"_s_{m.source}"), F.col(f"_n_{m.source}"), m.decimals)
+            v = sum_of(F.col(f"_total_{m.source}"), m.decimals)
         elif m.kind == "max":
             v = round_half_away(F.col(f"_max_{m.source}").cast("double"), m.decimals)
         else:

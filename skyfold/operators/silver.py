@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.functions.payload import missing_names
-from skyfold.functions.time import parse_hour, try_parse_hour
+from skyfold.functions.time import parse_hour, utc_date
 from skyfold.schemas import (
     MEASURES,
     REQUIRED_COLUMNS,
@@ -26,16 +26,13 @@ from skyfold.schemas import (
 _LOCATION_TIEBREAK = ("country", "latitude", "longitude")
 
 
-def keyed(bronze: DataFrame, strict: bool = True) -> DataFrame:
+def keyed(bronze: DataFrame) -> DataFrame:
     """Bronze rows with non-NULL city and time, ``time`` parsed as UTC.
 
-    With ``strict`` a time text in any layout other than
-    ``yyyy-MM-ddTHH:mm[:ss]`` fails the job; otherwise such rows are dropped.
+    A time text in any layout other than ``yyyy-MM-ddTHH:mm[:ss]`` fails the job.
     """
     rows = bronze.filter(F.col("city").isNotNull() & F.col("time").isNotNull())
-    if strict:
-        return rows.withColumn("time", parse_hour(F.col("time")))
-    return rows.withColumn("time", try_parse_hour(F.col("time"))).filter(F.col("time").isNotNull())
+    return rows.withColumn("time", parse_hour(F.col("time")))
 
 
 def to_silver(rows: DataFrame, loaded_at: Column | None = None) -> DataFrame:
@@ -163,6 +160,20 @@ def repair_duplicates(silver: DataFrame) -> DataFrame:
     return first_per_key(silver, order=order).select(*silver_columns())
 
 
+def without_run(silver: DataFrame, bronze: DataFrame, run_date: str, loaded_at: Column) -> DataFrame:
+    """Silver without the rows extracted on ``run_date``, their hours refilled from other runs.
+
+    An hour that no remaining row holds gets the earliest complete landed row of
+    another day, stamped ``loaded_at``; without one it stays absent. Remaining rows are
+    unchanged, repeated ones included.
+    """
+    on_date = F.coalesce(utc_date("extracted_at") == F.lit(run_date).cast("date"), F.lit(False))
+    left = silver.filter(~on_date)
+    gone = absent_from(silver.filter(on_date).select(*SILVER_KEY).distinct(), left)
+    others = keyed(bronze.filter(~on_date).dropna(subset=list(REQUIRED_COLUMNS))).join(gone, list(SILVER_KEY), "left_semi")
+    return left.unionByName(to_silver(first_per_key(others), loaded_at))
+
+
 def required_column_violations(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Keyed raw rows lacking a required value, flagged when their key is new."""
     rows = keyed(bronze).filter(

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,6 @@ from skyfold.operators import silver as S
 from skyfold.schemas import silver_schema
 from skyfold.session import shared_root
 from skyfold.sources import bronze as B
-from skyfold.sources.day_table import DayTable
 from skyfold.sources.store import AppendTable, VersionedTable, join_path
 
 EVENT_DATE = "event_date"
@@ -132,13 +133,7 @@ def event_date_layout(silver: DataFrame, target: VersionedTable) -> DataFrame:
 # ---------------------------------------------------------------- Gold
 
 
-def gold_by_day(spark: SparkSession, root: str) -> DayTable:
-    """A Gold table at ``root`` of which a merge rewrites only the days it touches."""
-    schema = G.daily_rollup(spark.createDataFrame([], silver_schema())).schema
-    return DayTable(spark, root, schema, F.col("fecha"))
-
-
-def refresh_gold(silver: DataFrame, target: VersionedTable | DayTable,
+def refresh_gold(silver: DataFrame, target: VersionedTable,
                  updated_at: Column | None = None) -> DataFrame:
     """Replace Gold with the daily rollup of the whole of ``silver``.
 
@@ -151,39 +146,78 @@ def refresh_gold(silver: DataFrame, target: VersionedTable | DayTable,
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def merge_gold(silver: DataFrame, touched_rows: DataFrame, target: DayTable,
-               updated_at: Column | None = None) -> DataFrame:
-    """Recompute only the place-days that ``touched_rows`` fall in, and merge.
-
-    Touched groups are recomputed from the whole of ``silver`` (read only
-    over the touched hour span) and replace their Gold rows; new groups are
-    added. Other rows of a touched day are copied unchanged, stamp included,
-    and days that no touched row falls in are neither read nor written. Keys
-    compare NULL-safe, so a NULL country is a group of its own.
+    return reduce(Column.__and__, (left[k].eqNullSafe(right[k]) for k in keys))
+
+
+def write_gold_days(gold: DataFrame, path: str) -> None:
+    """Write Gold rows into the table kept by day at ``path``; days without a row here stay as they are."""
+    days = gold.hint("rebalance", "fecha").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    days.partitionBy("fecha").parquet(path)
+
+
+def read_gold_days(spark: SparkSession, path: str) -> DataFrame:
+    """The Gold table kept by day at ``path``."""
+    schema = G.daily_rollup(spark.createDataFrame([], silver_schema())).schema
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _on_days(days: Sequence[date]) -> Column:
+    """Whether ``time`` falls on one of ``days``: a range for each stretch of days, which scans can skip by."""
+    found = F.lit(False)
+    start = None
+    for day, following in zip(days, [*days[1:], None], strict=True):
+        start = start or day
+        if following != day + timedelta(days=1):
+            low, high = (F.timestamp_seconds(F.lit((d - date(1970, 1, 1)).days * 86_400)) for d in (start, day + timedelta(days=1)))
+            found = found | ((F.col("time") >= low) & (F.col("time") < high))
+            start = None
+    return found
+
+
+def merge_gold(silver: DataFrame, touched_rows: DataFrame, path: str, updated_at: Column | None = None) -> DataFrame:
+    """Recompute only the place-days that ``touched_rows`` fall in, and merge them into Gold by day.
+
+    Touched groups are recomputed from ``silver`` and replace their Gold rows; new
+    groups are added. Other rows of a touched day are copied unchanged, stamp included.
+    Days that no touched row falls in are neither read nor written. Keys compare
+    NULL-safe, so a NULL country is a group of its own. The driver handles a list of
+    days, never rows.
     """
-    keys = list(G.DAY_KEYS)
+    spark, keys = silver.sparkSession, list(G.DAY_KEYS)
+    shared_root(spark)
     touched = G.with_day(touched_rows).select(*keys).distinct()
-    span = touched_rows.agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
-    lo_hi = span.select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
-    if lo_hi is None or lo_hi["lo"] is None:
-        return G.newest_first(target.read())
-    day_lo = F.timestamp_micros(F.lit(lo_hi["lo"] - lo_hi["lo"] % 86_400_000_000))
-    day_hi = F.timestamp_micros(F.lit(lo_hi["hi"] - lo_hi["hi"] % 86_400_000_000 + 86_400_000_000 - 1))
-    window = G.with_day(silver.filter((F.col("time") >= day_lo) & (F.col("time") <= day_hi)))
-    t = touched.alias("t")
-    affected = window.alias("w").join(t, _null_safe_keys(window.alias("w"), t, keys), "left_semi")
-    fresh = G.finalize(G.rollup_state(affected, keys), keys, updated_at=updated_at)
-    gold = target.read(target.days_of(touched)).alias("g")
-    kept = gold.join(t, _null_safe_keys(gold, t, keys), "left_anti")
-    target.replace_days(kept.unionByName(fresh))
-    return G.newest_first(target.read())
+    days = sorted(r["fecha"] for r in touched.select("fecha").distinct().collect())
+    if days:
+        hours = G.with_day(silver.filter(_on_days(days)))
+        affected = hours.join(touched, _null_safe_keys(hours, touched, keys), "left_semi")
+        gold = read_gold_days(spark, path).filter(F.col("fecha").isin(days))
+        kept = gold.join(touched, _null_safe_keys(gold, touched, keys), "left_anti")
+        # Checkpointed before the write, which replaces files that the merge reads.
+        merged = kept.unionByName(G.finalize(G.rollup_state(affected, keys), keys, updated_at=updated_at)).checkpoint()
+        write_gold_days(merged, path)
+    return G.newest_first(read_gold_days(spark, path))
+
+
+def revoke_run(silver: VersionedTable, gold: VersionedTable, bronze: DataFrame, run_date: str) -> DataFrame:
+    """Take a faulty extraction day back from Silver and Gold, and return Silver afterwards.
+
+    Hours that are left without a row are refilled from other landed runs. Gold is
+    recomputed for every place and day that lost or gained rows, and loses those
+    without hours. Both tables are written in full before readers see either, so a
+    failed run leaves them as they were. Revoking a day again changes nothing.
+    """
+    spark, keys = silver.spark, list(G.DAY_KEYS)
+    before, stamp = silver.read(), F.lit(datetime.now(timezone.utc))
+    new_silver = silver.prepare(S.without_run(before, bronze, run_date, stamp))
+    after = spark.read.schema(before.schema).parquet(new_silver)
+    removed = before.filter(utc_date("extracted_at") == F.lit(run_date).cast("date"))
+    touched = G.with_day(removed.unionByName(after.filter(F.col("loaded_at") == stamp))).select(*keys).distinct()
+    hours, old = G.with_day(after), gold.read()
+    fresh = G.finalize(G.rollup_state(hours.join(touched, _null_safe_keys(hours, touched, keys), "left_semi"), keys), keys)
+    new_gold = gold.prepare(old.join(touched, _null_safe_keys(old, touched, keys), "left_anti").unionByName(fresh))
+    silver.publish(new_silver)
+    gold.publish(new_gold)
+    return silver.read()
 
 
 # ---------------------------------------------------------------- Bronze

@@ -30,6 +30,9 @@ from skyfold.sources.store import VersionedTable, join_path
 BACKFILL_FROM = "2026-05-20"
 BACKFILL_TO = "2026-05-31"
 
+# Extraction day that is taken back.
+REVOKED_DATE = "2026-05-08"
+
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     return PL.decode(T.api_responses(use_utc(spark), folder))
@@ -236,10 +239,11 @@ def load_silver_literal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_silver_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver after loading only the run-date folders of the catch-up range."""
-    table, _ = _silver_on_history(spark, folder, "backfill_silver_range")
-    batch = B.in_date_range(_bronze(spark, folder), BACKFILL_FROM, BACKFILL_TO)
-    return J.load_silver(table, batch).silver()
+    """Land all rows by run date, then load Silver from only the folders of the catch-up range."""
+    table, root = _silver_on_history(spark, folder, "backfill_silver_range")
+    landing = join_path(root, "landing")
+    B.write(_bronze(spark, folder), landing)
+    return J.load_silver(table, B.read(spark, landing, BACKFILL_FROM, BACKFILL_TO)).silver()
 
 
 def load_silver_by_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,10 +291,19 @@ def bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Gold from the history, then a Silver load, then a merge of touched days only."""
     table, root = _silver_on_history(spark, folder, "gold_incremental_refresh")
-    target = J.gold_by_day(spark, join_path(root, "gold"))
-    J.refresh_gold(table.read(), target)
+    gold = join_path(root, "gold")
+    J.write_gold_days(G.daily_rollup(table.read()), gold)
     loaded = J.load_silver(table, _bronze(spark, folder))
-    return J.merge_gold(loaded.silver(), loaded.appended(), target)
+    return J.merge_gold(loaded.silver(), loaded.appended(), gold)
+
+
+def revoke_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver after taking back the rows of a faulty extraction day."""
+    root = run_folder(spark, "revoke_run")
+    silver, gold = VersionedTable(spark, join_path(root, "silver")), VersionedTable(spark, join_path(root, "gold"))
+    silver.replace(_history(spark, folder))
+    gold.replace(G.daily_rollup(silver.read()))
+    return J.revoke_run(silver, gold, _bronze(spark, folder), REVOKED_DATE)
 
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:

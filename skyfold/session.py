@@ -17,8 +17,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; dates of hours are UTC dates."""
+    """Pin the session time zone to UTC; dates of hours are UTC dates.
+
+    Reply bodies are read as the service's clients read them: of a repeated JSON
+    key the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -26,19 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
@@ -76,7 +77,7 @@ class AppendTable:
         """Create the typed table if it does not exist; do nothing otherwise."""
         if path_exists(self.spark, self.data_path):
             return
-        fs, p = _fs(self.spark, self.data_path)
+        fs, p = file_system(self.spark, self.data_path)
         fs.mkdirs(p)
 
     def new_load_id(self) -> str:
@@ -186,8 +187,25 @@ class VersionedTable:
 
     def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as the new current version and return its path."""
-        version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = join_path(self.root, version)
+        return self._write(df, self._new_version(), partition_by)
+
+    def prepare(self, df: DataFrame) -> str:
+        """Write ``df`` beside the versions, unseen by readers, for a later :meth:`publish`."""
+        return self._write(df, f"prepared-{uuid.uuid4().hex}", ())
+
+    def publish(self, prepared: str) -> None:
+        """Make a prepared table the current version, by renaming its folder."""
+        fs, source = file_system(self.spark, prepared)
+        _, target = file_system(self.spark, join_path(self.root, self._new_version()))
+        if not fs.rename(source, target):
+            raise OSError(f"could not publish {prepared}")
+
+    @staticmethod
+    def _new_version() -> str:
+        return f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> str:
+        path = join_path(self.root, name)
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)

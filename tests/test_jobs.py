@@ -34,23 +34,23 @@ def test_incremental_gold_equals_full_rebuild(spark):
 def test_merge_rewrites_only_touched_days(spark):
     history = T.hourly_history(spark, data_folder("sf0.001"))
     root = os.path.join(_scratch(spark), "gold")
-    target = J.gold_by_day(spark, root)
-    before = J.refresh_gold(history, target).cache()
-    day = before.agg(F.max("fecha")).first()[0]
-    touched = history.filter(F.to_date("time") == F.lit(day)).limit(1)
-    after = J.merge_gold(history, touched, target)
-    newest = os.path.join(root, max(n for n in os.listdir(root) if n.startswith("v=")))
-    assert [n for n in os.listdir(newest) if n.startswith("stored_day=")] == [f"stored_day={day}"]
-    assert after.count() == before.count()
-    changed = after.exceptAll(before).collect()
-    assert len(changed) == 1 and changed[0].fecha == day
+    J.write_gold_days(G.daily_rollup(history), root)
+    before = {tuple(r) for r in J.read_gold_days(spark, root).collect()}
+    files = {d: set(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("fecha=")}
+    day = max(d for d in files).removeprefix("fecha=")
+    touched = history.filter(F.to_date("time") == day).limit(1)
+    after = J.merge_gold(history, touched, root).collect()
+    assert [d for d, held in files.items() if set(os.listdir(os.path.join(root, d))) != held] == [f"fecha={day}"]
+    changed = [r for r in after if tuple(r) not in before]
+    assert len(after) == len(before) and [str(r.fecha) for r in changed] == [day]
 
 
 def test_merge_of_nothing_and_empty_gold(spark):
     history = T.hourly_history(spark, data_folder("sf0.001"))
-    target = J.gold_by_day(spark, os.path.join(_scratch(spark), "gold"))
-    assert J.refresh_gold(history.limit(0), target).count() == 0
-    assert J.merge_gold(history, history.limit(0), target).count() == 0
+    root = os.path.join(_scratch(spark), "gold")
+    J.write_gold_days(G.daily_rollup(history.limit(0)), root)
+    assert J.merge_gold(history, history.limit(0), root).count() == 0
+    assert J.merge_gold(history, history, root).count() == G.daily_rollup(history).count()
 
 
 def test_refresh_returns_newest_day_first(spark):

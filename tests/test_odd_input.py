@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from conftest import data_folder
 from skyfold.functions import payload as P
-from skyfold.functions.numeric import exact_mean
+from skyfold.functions.numeric import mean_of, total
 from skyfold.operators import payload as PL
 from skyfold.operators import quality
 from skyfold.plans import jobs as J
 from skyfold.plans import queries as Q
+from skyfold.session import use_utc
 from skyfold.schemas import API_RESPONSE_COLUMNS, bronze_schema
 from skyfold.sources import bronze as B
 from skyfold.sources import forecast_api as FA
@@ -42,10 +43,10 @@ def _replies(spark, *bodies: str | None):
 
 
 def test_a_body_is_exactly_one_object(spark):
-    bodies = ['{"a": 1}', ' {"a": {"b": [1]}}\n', '{"a": 1}{"b": 2}', '{"a": 1} x }', '{"a": 1}, {"b": 2}', '{"a": 1}, null, {"b": 2}', '[{"a": 1}]', "{", ""]
-    rows = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "k int, body string")
+    bodies = ['{"a": 1}', ' {"a": {"b": [1]}}\n', '{"a": 1}{"b": 2}', '{"a": 1} x }', '{"a": 1}, {"b": 2}', '{"a": 1}, null, {"b": 2}', '[{"a": 1}]', "{", "", '{"a": 1}],[{"b": 2}', '{"a": 1},1,{"b": 2}', '{"a": 1, "a": 2}']
+    rows = use_utc(spark).createDataFrame([(k, b) for k, b in enumerate(bodies)], "k int, body string")
     found = rows.select("k", P.parse_object(F.col("body")).isNotNull().alias("ok")).orderBy("k").collect()
-    assert [r["ok"] for r in found] == [True, True] + [False] * 7
+    assert [r["ok"] for r in found] == [True, True] + [False] * 9 + [True]
 
 
 def test_a_percentage_out_of_range_is_null(spark):
@@ -67,7 +68,7 @@ def test_landed_lines_of_other_tools(spark):
     assert (lima["extracted_at"], lima["relative_humidity_2m"], lima["temperature_2m"]) == (RUN.replace(microsecond=5), 50, None)
     assert B.read(spark, root).count() == 2
     bad = B.unreadable_lines(spark, root).collect()
-    assert [(r["line"], r["extracted_date"]) for r in bad] == [(json.dumps(line)[:40], date(2026, 5, 1))]
+    assert {(r["line"], r["row_kept"], str(r["extracted_date"])) for r in bad} == {(json.dumps(line)[:40], False, "2026-05-01"), (json.dumps(unfit), True, "2026-05-01")}
 
 
 def _landed(spark, city: str):
@@ -110,7 +111,7 @@ def test_no_hour_is_missing_within_an_hour(spark):
 
 def test_nan_is_no_reading(spark):
     rows = spark.createDataFrame([(float("nan"),), (10.0,), (None,)], "x double")
-    assert rows.agg(exact_mean(F.col("x"), 2)).first()[0] == 10.0
+    assert rows.agg(mean_of(total(F.col("x")), 2)).first()[0] == 10.0
 
 
 def test_a_reply_that_is_cut_off_fails_one_try(monkeypatch):
