@@ -68,7 +68,7 @@ def test_landed_lines_of_other_tools(spark):
     assert (lima["extracted_at"], lima["relative_humidity_2m"], lima["temperature_2m"]) == (RUN.replace(microsecond=5), 50, None)
     assert B.read(spark, root).count() == 2
     bad = B.unreadable_lines(spark, root).collect()
-    assert {(r["line"], r["row_kept"], str(r["extracted_date"])) for r in bad} == {(json.dumps(line)[:40], False, "2026-05-01"), (json.dumps(unfit), True, "2026-05-01")}
+    assert {(r["line"], r["row"] is not None, str(r["extracted_date"])) for r in bad} == {(json.dumps(line)[:40], False, "2026-05-01"), (json.dumps(unfit), True, "2026-05-01")}
 
 
 def _landed(spark, city: str):
