@@ -14,8 +14,9 @@ extended so far that two similar texts still share a combination:
   The differences of both texts can't part all shared neighbours among them, as
   long as the threshold is above two thirds.
 
-Texts that share a key are candidates, and candidates are verified on their
-whole sets. A group that shares a key is never expanded into pairs as such:
+Texts that share a key are candidates. At the first key that two texts share, no
+rare shingle before it is common to both, which bounds their similarity; what passes
+is compared by sketches and then on whole sets. A group that shares a key is never expanded into pairs as such:
 its members are first held against the most common text among them, which
 merges large groups of near copies, and only pairs of texts that aren't
 connected yet are then compared.
@@ -45,9 +46,9 @@ PERCENT = 80
 #: A shingle is frequent when more texts than this hold it.
 FREQUENT = 32
 
-#: Bits of the sketches of a set. The narrow one rules out most candidates as they are
-#: found, the wide one most of the others before whole sets are compared.
-SKETCH_BITS, WIDE_BITS = 1024, 16_384
+#: Least bits of the sketch of a set for each of its shingles. Most pairs that are just not
+#: similar enough are ruled out by their sketches, before whole sets are compared.
+SKETCH_BITS = 4
 
 #: Shingle counts are kept in 2**32 counters, dealt out over so many shares.
 COUNTER_SHARES = 1024
@@ -108,8 +109,9 @@ def index_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     return np.concatenate([rare, pairs])
 
 
-def sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
-    """A bit for each remainder that some shingle has."""
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each remainder that some shingle has; the number of bits is a power of two."""
+    bits = max(64, 1 << (SKETCH_BITS * len(shingles)).bit_length())
     out = np.zeros(bits, bool)
     out[(shingles % np.uint64(bits)).astype(np.int64)] = True
     return np.packbits(out).view(np.int64)
@@ -121,23 +123,24 @@ def _arrays(rows: list[np.ndarray]) -> pa.ListArray:
 
 def _profiles(batches: Iterator[pa.RecordBatch], size: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
-        n, share, print_a, print_b, sketches, keys = [], [], [], [], [], []
+        n, n_rare, share, print_a, print_b, sketches, keys = [], [], [], [], [], [], []
         for s in shingle_sets(part["text"], size):
             common = flagged(frequent, s >> np.uint64(64 - MAP_BITS))
             n.append(len(s))
+            n_rare.append(len(s) - int(common.sum()))
             share.append(1 - common.mean() if len(s) else 1.0)
             print_a.append(int(np.bitwise_xor.reduce(s).astype(np.int64)) if len(s) else None)
             print_b.append(int(np.add.reduce(mix(s)).astype(np.int64)) if len(s) else None)
-            sketches.append(sketch(s, SKETCH_BITS))
+            sketches.append(sketch(s))
             keys.append(index_keys(s, common, percent).view(np.int64))
         yield pa.record_batch({
-            "doc_id": part["doc_id"], "n_shingles": pa.array(n, pa.int64()), "rare_share": pa.array(share, pa.float64()),
+            "doc_id": part["doc_id"], "n_shingles": pa.array(n, pa.int64()), "n_rare": pa.array(n_rare, pa.int32()), "rare_share": pa.array(share, pa.float64()),
             "print_a": pa.array(print_a, pa.int64()), "print_b": pa.array(print_b, pa.int64()),
             "sketch": _arrays(sketches), "keys": _arrays(keys),
         })
 
 
-PROFILE = "doc_id long, n_shingles long, rare_share double, print_a long, print_b long, sketch array<long>, keys array<long>"
+PROFILE = "doc_id long, n_shingles long, n_rare int, rare_share double, print_a long, print_b long, sketch array<long>, keys array<long>"
 
 
 def _wanted_sets(batches: Iterator[pa.RecordBatch], size: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -145,35 +148,40 @@ def _wanted_sets(batches: Iterator[pa.RecordBatch], size: int, wanted: np.ndarra
         own = flagged(wanted, np.asarray(batch["doc_id"]) % (1 << MAP_BITS))
         for part in slices(iter([batch.filter(pa.array(own))])):
             sets = list(shingle_sets(part["text"], size))
-            yield pa.record_batch({"doc_id": part["doc_id"], "shingles": _arrays([s.view(np.int64) for s in sets]), "wide": _arrays([sketch(s, WIDE_BITS) for s in sets])})
+            yield pa.record_batch({"doc_id": part["doc_id"], "shingles": _arrays([s.view(np.int64) for s in sets])})
 
 
 def _similar(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (n_a + n_b - shared)
 
 
-def _may_link(sketch_a: str, sketch_b: str, n_a: str, n_b: str, percent: int) -> Column:
-    """Whether sizes and sketches of two sets leave room for a link; never wrong about a real one.
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches of two sets leave room for a link; never wrong about a real one.
 
-    Each bit that only the first sketch has stands for a shingle that only its set holds.
+    A bit of one sketch whose place in the other is empty stands for a shingle that
+    only the first set holds. Sketches of different lengths are compared by the longer
+    one, whose places fall on the shorter one's again and again.
     """
-    a, b = F.col(n_a), F.col(n_b)
-    only_a = F.aggregate(F.zip_with(sketch_a, sketch_b, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda m, n: m + n)
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & _similar(F.least(a - only_a, b), a, b, percent)
+    n_a, n_b, sketch_a, sketch_b = (F.col(f"{of}.{name}") for name in ("n_shingles", "sketch") for of in (a, b))
+
+    def total(bits: Column) -> Column:
+        return F.aggregate(bits, F.lit(0), lambda m, n: m + n)
+
+    only_a = total(F.zip_with(sketch_a, sketch_b, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))))
+    large, small = F.when(n_a >= n_b, sketch_a).otherwise(sketch_b), F.when(n_a >= n_b, sketch_b).otherwise(sketch_a)
+    only_large = total(F.transform(large, lambda bits, k: F.bit_count(bits.bitwiseAND(F.bitwise_not(F.get(small, k % F.size(small)))))))
+    same_length = F.size(sketch_a) == F.size(sketch_b)
+    shared = F.when(same_length, F.least(n_a - only_a, n_b)).otherwise(F.least(F.greatest(n_a, n_b) - only_large, F.least(n_a, n_b)))
+    return _similar(shared, n_a, n_b, percent)
 
 
 def _links(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ``pairs`` whose whole shingle sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     wanted = bit_map(ids, F.pmod("doc_id", F.lit(1 << MAP_BITS)))
-    sets = stored(texts.mapInArrow(partial(_wanted_sets, size=size, wanted=wanted), "doc_id long, shingles array<long>, wide array<long>"), "shingle-sets")
-
-    def wide(of: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(of), F.col("wide").alias(f"wide_{of}"), F.size("shingles").alias(f"n_{of}"))
-
-    likely = stored(pairs.join(wide("a"), "a").join(wide("b"), "b").where(_may_link("wide_a", "wide_b", "n_a", "n_b", percent)).select("a", "b"), "likely-pairs")
+    sets = stored(texts.mapInArrow(partial(_wanted_sets, size=size, wanted=wanted), "doc_id long, shingles array<long>"), "shingle-sets")
     both = (
-        likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
     )
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -196,41 +204,51 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     profiles = stored(texts.mapInArrow(partial(_profiles, size=size, percent=percent, frequent=common), PROFILE), "profiles")
 
     # Texts with equal sets are one class, named by the smallest id.
-    named = profiles.where("n_shingles > 0").groupBy("print_a", "print_b").agg(F.min("doc_id").alias("class"), F.count("*").alias("copies"))
-    copies = stored(
-        profiles.where("n_shingles > 0").select("doc_id", "print_a", "print_b")
-        .join(named.where("copies > 1"), ["print_a", "print_b"]).where("doc_id != class").select("doc_id", "class"),
-        "copies",
-    )
+    # Their names are stored before the join, which can then split the copies of one text over tasks.
+    filled = profiles.where("n_shingles > 0")
+    named = stored(filled.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("class"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "repeated-sets")
+    copies = stored(filled.select("doc_id", "print_a", "print_b").join(named, ["print_a", "print_b"]).where("doc_id != class").select("doc_id", "class"), "copies")
 
-    keyed = profiles.select(F.explode("keys").alias("key"), "doc_id", "rare_share")
+    # ``before``: rare shingles of the text that come before the key.
+    keyed = profiles.select(F.posexplode("keys").alias("place", "key"), "doc_id", "rare_share", "n_rare").withColumn("before", F.least("place", "n_rare"))
     groups = keyed.groupBy("key").agg(F.count("*").alias("members"), F.min_by("doc_id", "rare_share").alias("leader")).where("members > 1")
     own_class = copies.select("doc_id", "class")
     shared = stored(
-        keyed.select("key", "doc_id").join(groups.select("key", "leader"), "key")
-        .join(own_class, "doc_id", "left").withColumn("id", F.coalesce("class", "doc_id")).select("key", "id", "leader").distinct()
+        keyed.select("key", "doc_id", "before").join(groups.select("key", "leader"), "key")
+        .join(own_class, "doc_id", "left").withColumn("id", F.coalesce("class", "doc_id")).select("key", "id", "leader", "before").distinct()
         .join(own_class.select(F.col("doc_id").alias("leader"), F.col("class").alias("lead_class")), "leader", "left")
-        .select("key", "id", F.coalesce("lead_class", "leader").alias("leader")),
+        .select("key", "id", "before", F.coalesce("lead_class", "leader").alias("leader")),
         "shared-keys",
     )
 
-    traits = profiles.select("doc_id", "n_shingles", "sketch")
+    # Sizes rule out many pairs before any sketch is moved.
+    traits, sizes = profiles.select("doc_id", "n_shingles", "sketch"), profiles.select("doc_id", "n_shingles")
     near = (
         shared.where("id != leader").select("id", "leader").distinct()
+        .join(sizes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")), "id")
+        .join(sizes.select(F.col("doc_id").alias("leader"), F.col("n_shingles").alias("m")), "leader")
+        .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select("id", "leader")
         .join(traits.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "sketch").alias("a")), "id")
         .join(traits.select(F.col("doc_id").alias("leader"), F.struct("n_shingles", "sketch").alias("b")), "leader")
-        .where(_may_link("a.sketch", "b.sketch", "a.n_shingles", "b.n_shingles", percent)).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+        .where(_may_link("a", "b", percent)).select(F.col("id").alias("a"), F.col("leader").alias("b"))
     )
     first = connected_components(_links(texts, stored(near, "leader-pairs"), size, percent))
 
-    # Keys whose members aren't all connected yet.
-    placed = shared.select("key", "id").join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # Keys whose members aren't all connected yet. Similar texts share many keys, so of all
+    # keys with the same members the first is enough.
+    placed = shared.select("key", "id", "before").join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = stored(placed, "placed-keys")
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    same_members = (F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("ids_a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("ids_b"), F.sum("before").alias("before"))
+    apart = (
+        placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *same_members).where("low < high")
+        .groupBy("members", "ids_a", "ids_b").agg(F.min_by("key", "before").alias("key")).select("key")
+    )
     members = placed.join(apart, "key").join(traits.withColumnRenamed("doc_id", "id"), "id")
-    may_link = _may_link("a.sketch", "b.sketch", "a.n_shingles", "b.n_shingles", percent)
+    size_a, size_b = F.col("a.n_shingles"), F.col("b.n_shingles")
+    left = F.least(size_a - F.col("a.before"), size_b - F.col("b.before"))
+    apart_yet = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _similar(left, size_a, size_b, percent)
     rest = (
-        members.alias("a").join(members.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & may_link)
+        members.alias("a").join(members.alias("b"), apart_yet & _may_link("a", "b", percent))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     )
     links = _links(texts, stored(rest, "open-pairs"), size, percent)
