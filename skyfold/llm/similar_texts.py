@@ -48,7 +48,7 @@ FREQUENT = 32
 
 #: Least bits of the sketch of a set for each of its shingles. Most pairs that are just not
 #: similar enough are ruled out by their sketches, before whole sets are compared.
-SKETCH_BITS = 4
+SKETCH_BITS = 2
 
 #: Shingle counts are kept in 2**32 counters, dealt out over so many shares.
 COUNTER_SHARES = 1024
