@@ -15,15 +15,27 @@ from skyfold.session import run_folder
 #: Bits of a bit map; it takes 2 MB at any size of the input.
 MAP_BITS = 24
 
+#: Makes Spark delete the shuffle files of a query when it ends, not when the driver next collects garbage.
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Bytes of text that one step of a Python worker handles together.
 SLICE_BYTES = 2 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back, which cuts its lineage."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` under the shared checkpoint folder and read it back, which cuts its lineage.
+
+    Nothing needs the shuffle files of the write afterwards, so they go at once.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    before = spark.conf.get(CLEANUP_CONF)
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bit_map(df: DataFrame, slot: Column) -> np.ndarray:
@@ -32,7 +44,8 @@ def bit_map(df: DataFrame, slot: Column) -> np.ndarray:
     The driver receives one row for each 64 flags at most, whatever the number of rows.
     """
     s = slot.cast("long")
-    words = df.groupBy(F.shiftright(s, 6).alias("word")).agg(F.bit_or(F.expr("1L") * F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(s, F.lit(64)).cast("int"))).alias("flags")).toPandas()
+    flags = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(s, F.lit(64)).cast("int"))
+    words = stored(df.groupBy(F.shiftright(s, 6).alias("word")).agg(F.bit_or(flags).alias("flags")), "bit-map").toPandas()
     out = np.zeros(1 << (MAP_BITS - 6), np.uint64)
     out[words["word"].to_numpy(np.int64)] = words["flags"].to_numpy(np.int64).view(np.uint64)
     return out
