@@ -28,10 +28,11 @@ CHUNK = 4096
 #: Language of a text without letters.
 UNKNOWN = "und"
 
-#: The winner is accepted when the next language needs so much more space, as a share.
-MARGIN = 0.002
+#: The winner is accepted when the next language needs so much more space, as a share. Prose of
+#: some hundred letters led by 0.014 at least, random letters mostly lead by less than 0.01.
+MARGIN = 0.01
 
-#: A text with fewer bytes is never rejected for a narrow margin: it can't show more.
+#: A text with fewer bytes is never rejected for a narrow margin. Below, plain prose ties as often as random letters.
 SHORT = 200
 
 #: Matches of four bytes and more, found by a search that looks one place ahead.

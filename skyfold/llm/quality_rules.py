@@ -175,7 +175,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, precision: f
     """
     ship_package(docs.sparkSession)
     chosen = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64(F.col("doc_id").cast("long")), "doc_id", "quality").limit(sample)
-    known = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", statistics("text").alias("counts"))
+    # At most ``sample`` ids go to the texts, which stay where they are.
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", statistics("text").alias("counts"))
     rows = known.select("doc_id", "quality", "counts.*").toPandas().sort_values(["doc_id", "quality"])
     if rows.empty:
         return []
