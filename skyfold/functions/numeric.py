@@ -78,3 +78,15 @@ def sum_of(total: Column, decimals: int) -> Column:
 def round_half_away(x: Column, decimals: int) -> Column:
     """Round one reading half away from zero."""
     return _rounded(*_parts(x), F.lit(1).cast("bigint"), decimals)
+
+
+def weighted_mean(one: tuple[Column, Column], other: tuple[Column, Column], decimals: int) -> Column:
+    """Rounded mean of two finite readings, each given with its weight, a whole number."""
+    pairs = [(_parts(x), weight.cast("bigint")) for x, weight in (one, other)]
+
+    def part(k: int, kind: str) -> Column:
+        (a, v), (b, w) = ((parts[k], weight) for parts, weight in pairs)
+        none = F.lit(0).cast(kind)
+        return F.when(a.isNotNull() | b.isNotNull(), (F.coalesce(a, none) * v + F.coalesce(b, none) * w).cast(kind))
+
+    return _rounded(part(0, "bigint"), part(1, _FINE), part(2, "double"), pairs[0][1] + pairs[1][1], decimals)

@@ -133,3 +133,20 @@ def country_daily(silver: DataFrame) -> DataFrame:
     )
     done = finalize(state, keys, metrics, updated_at=False, carry=("places",))
     return done.select("country", "fecha", "places", COUNT_COLUMN, "temp_promedio", "precipitacion_total_mm")
+
+
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Gold rows that differ between two versions of the table, with the values of the new one.
+
+    ``change`` is new, gone or changed, and ``changed_columns`` names the metrics that
+    differ in a changed row. NULL equals NULL, and the stamp of a row doesn't count.
+    """
+    metrics = [*(m.name for m in DAILY_METRICS), COUNT_COLUMN]
+    sides = [df.select(*DAY_KEYS, F.lit(place).alias("_side"), F.struct(*metrics).alias("_row")) for place, df in (("old", old), ("new", new))]
+    # Grouping treats NULL keys as equal, so one shuffle pairs the versions of each row.
+    both = sides[0].unionByName(sides[1]).groupBy(*DAY_KEYS).agg(*(F.any_value(F.when(F.col("_side") == s, F.col("_row")), True).alias(s) for s in ("old", "new")))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"old.{m}").eqNullSafe(F.col(f"new.{m}")), F.lit(m)) for m in metrics)))
+    change = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "gone").when(F.size(differing) > 0, "changed")
+    found = both.withColumn("change", change).filter("change is not null")
+    names = F.when(F.col("change") == "changed", differing).otherwise(F.array().cast("array<string>"))
+    return found.select(*DAY_KEYS, "change", names.alias("changed_columns"), *(F.col(f"new.{m}").alias(m) for m in metrics))

@@ -68,3 +68,22 @@ def attempt_log_consistency(responses: DataFrame, attempts: DataFrame) -> DataFr
     return joined.filter(F.coalesce(bad, F.lit(False))).select(
         "response_id", "attempts", logged.cast("bigint").alias("logged"), "last_outcome"
     )
+
+
+def fetch_outages(attempts: DataFrame, responses: DataFrame, pause: str = "30 minutes", lateness: str = "1 hour") -> DataFrame:
+    """Stretches of failed tries of each location, each try starting at most ``pause`` after the one before.
+
+    Works on a table and on a stream of tries alike. A stream accepts lines up to
+    ``lateness`` after later ones, gives an outage once it can no longer grow, and then
+    forgets it. Lines that are logged twice count once; those without a response in
+    ``responses`` take no part. The ids of an outage's tries are kept until it ends.
+    """
+    # The condition reads the time, so that successful tries too move the stream's clock forward.
+    failed = F.when(F.col("outcome") != "ok", F.col("started_at")).isNotNull()
+    tries = attempts.withWatermark("started_at", lateness).filter(failed)
+    located = tries.join(responses.select("response_id", "location_id"), "response_id")
+    return located.groupBy("location_id", F.session_window("started_at", pause)).agg(
+        F.min("started_at").alias("first_failed_at"), F.max("started_at").alias("last_failed_at"),
+        F.size(F.collect_set("attempt_id")).cast("bigint").alias("failed_tries"), F.size(F.collect_set("response_id")).cast("bigint").alias("responses"),
+        F.sort_array(F.collect_set("outcome")).alias("outcomes"),
+    ).drop("session_window")

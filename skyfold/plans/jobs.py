@@ -130,6 +130,27 @@ def event_date_layout(silver: DataFrame, target: VersionedTable) -> DataFrame:
     return target.read(drop=[EVENT_DATE]).select(*cols)
 
 
+def compacted_silver(target: VersionedTable) -> AppendTable:
+    """Silver as its last compaction left it, with the loads since then on top."""
+    current = target.current_path()
+    if current is None:
+        raise FileNotFoundError(f"no compacted Silver under {target.root}")
+    later = "loads-after-" + current.rsplit("=", 1)[-1]
+    return silver_table(target.spark, join_path(target.root, later), base=[current], by_event_date=True)
+
+
+def compact_silver(table: AppendTable, target: VersionedTable) -> AppendTable:
+    """Rewrite all loads of a Silver table into one file set per event date, and return the table to load into from then on.
+
+    Rows are copied as they are, repeated ones too. Readers of :func:`compacted_silver`
+    see the new files once all are written, and never together with the loads that they
+    replace, since later loads have a folder of their own. A failed compaction changes
+    nothing. No load may run meanwhile.
+    """
+    event_date_layout(table.read(), target)
+    return compacted_silver(target)
+
+
 # ---------------------------------------------------------------- Gold
 
 
@@ -198,6 +219,20 @@ def merge_gold(silver: DataFrame, touched_rows: DataFrame, path: str, updated_at
     return G.newest_first(read_gold_days(spark, path))
 
 
+def correct_gold(gold: VersionedTable, silver: DataFrame) -> DataFrame:
+    """Bring Gold in line with ``silver`` where figures differ, and return the differing rows.
+
+    Rows that don't differ keep their values and stamps. The corrected table is a new
+    version, so a failed run leaves Gold as before. Another run finds no difference.
+    """
+    shared_root(gold.spark)
+    old, keys = gold.read(), list(G.DAY_KEYS)
+    found = G.changes(old, G.daily_rollup(silver)).checkpoint()
+    stamped = found.filter("change != 'gone'").withColumn("gold_updated_at", F.current_timestamp()).select(*old.columns)
+    gold.replace(old.join(found, _null_safe_keys(old, found, keys), "left_anti").unionByName(stamped))
+    return found
+
+
 def revoke_run(silver: VersionedTable, gold: VersionedTable, bronze: DataFrame, run_date: str) -> DataFrame:
     """Take a faulty extraction day back from Silver and Gold, and return Silver afterwards.
 

@@ -8,10 +8,13 @@ checkpoint folder and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.operators import gold as G
+from skyfold.operators import hours as H
 from skyfold.operators import payload as PL
 from skyfold.operators import places as P
 from skyfold.operators import quality as Q
@@ -30,6 +33,10 @@ from skyfold.sources.store import VersionedTable, join_path
 BACKFILL_FROM = "2026-05-20"
 BACKFILL_TO = "2026-05-31"
 
+# Days whose missing hours are to be fetched again, and the day of that run.
+CATCH_UP_FROM = date(2026, 4, 1)
+CATCH_UP_RUN = date(2026, 6, 4)
+
 # Extraction day that is taken back.
 REVOKED_DATE = "2026-05-08"
 
@@ -188,6 +195,15 @@ def approx_distinct_keys_per_run(spark: SparkSession, folder: str) -> DataFrame:
     return K.approx_distinct_keys_per_run(_bronze(spark, folder))
 
 
+def distinct_keys_between(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct landed keys of the 7 and the 30 days up to each extraction date, from one stored sketch a day."""
+    bronze, path = _bronze(spark, folder), run_folder(spark, "key_sketches")
+    K.store_key_sketches(bronze, path)
+    days = bronze.select(F.col("extracted_date").alias("to_date")).distinct()
+    ranges = days.select(F.explode(F.array(*(F.date_sub("to_date", n - 1) for n in (7, 30)))).alias("from_date"), "to_date")
+    return K.distinct_keys_between(spark, path, ranges)
+
+
 # ---------------------------------------------------------------- history audits
 
 
@@ -219,6 +235,19 @@ def hourly_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return TS.hourly_outliers(_history(spark, folder))
 
 
+def filled_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return H.filled_hours(_history(spark, folder))
+
+
+def rain_events(spark: SparkSession, folder: str) -> DataFrame:
+    return H.rain_events(_history(spark, folder))
+
+
+def catch_up_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Places to fetch again after missed runs, and how many past days each request must cover."""
+    return H.catch_up_requests(T.locations(spark, folder), _history(spark, folder), _bronze(spark, folder), CATCH_UP_FROM, CATCH_UP_RUN)
+
+
 def approx_daily_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return K.approx_daily_temperature_quantiles(_history(spark, folder))
 
@@ -297,6 +326,13 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return J.merge_gold(loaded.silver(), loaded.appended(), gold)
 
 
+def gold_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily figures that change once newer landed values replace stored ones, and are corrected in Gold."""
+    gold = VersionedTable(spark, join_path(run_folder(spark, "gold_changes"), "gold"))
+    gold.replace(G.daily_rollup(_history(spark, folder)))
+    return J.correct_gold(gold, upsert_silver_latest(spark, folder))
+
+
 def revoke_run(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after taking back the rows of a faulty extraction day."""
     root = run_folder(spark, "revoke_run")

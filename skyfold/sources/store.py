@@ -150,16 +150,17 @@ class AppendTable:
         hi = F.timestamp_micros(F.lit(hi_micros))
         rng = (F.col(column) >= lo) & (F.col(column) <= hi)
         parts = []
-        base = self.read_base()
-        if base is not None:
-            parts.append(base.filter(rng))
+        day_lo, day_hi = (F.date_from_unix_date(F.lit(t // 86_400_000_000)) for t in (lo_micros, hi_micros))
+        if self.base:
+            base = self.spark.read.parquet(*self.base)
+            if date_partition in base.columns:
+                base = base.filter(F.col(date_partition).between(day_lo, day_hi))
+            parts.append(base.filter(rng).select(*self.schema.fieldNames()))
         names = self.loads()
         if names:
             paths = [join_path(self.data_path, f"{self.LOAD_COLUMN}={n}") for n in names]
             df = self.spark.read.option("basePath", self.data_path).schema(self._stored_schema()).parquet(*paths)
             if date_partition and date_partition in self.partition_by:
-                day_lo = F.date_from_unix_date(F.lit(lo_micros // 86_400_000_000))
-                day_hi = F.date_from_unix_date(F.lit(hi_micros // 86_400_000_000))
                 df = df.filter(F.col(date_partition).between(day_lo, day_hi))
             parts.append(df.filter(rng).select(*self.schema.fieldNames()))
         if not parts:

@@ -14,6 +14,7 @@ checkpoint resumes after the last committed micro-batch.
 * :func:`gold_stream` and :func:`run_summary_stream` keep mergeable
   aggregate state in the state store and write only the groups a
   micro-batch touched to an :class:`~skyfold.streaming.sinks.UpdateLog`.
+* :func:`outage_stream` reports stretches of failed fetches as they end.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyfold.operators import gold as G
 from skyfold.operators import payload as PL
+from skyfold.operators import runs as R
 from skyfold.plans import jobs as J
 from skyfold.schemas import gold_columns
 from skyfold.sources import bronze as B
@@ -148,6 +150,14 @@ def run_summary_table(log: UpdateLog) -> DataFrame:
     return PL.summarize_runs(per_location)
 
 
+def outage_stream(attempts: DataFrame, responses: DataFrame, path: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Append each fetch outage to the Parquet folder ``path`` once it can no longer grow."""
+    outages = R.fetch_outages(attempts, responses)
+    writer = outages.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    return _trigger(writer.option("path", path), available_now).start()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for queries started with ``available_now`` to finish, raising their errors."""
     for q in queries:
