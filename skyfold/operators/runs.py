@@ -75,7 +75,8 @@ def fetch_outages(attempts: DataFrame, responses: DataFrame, pause: str = "30 mi
 
     Works on a table and on a stream of tries alike. A stream accepts lines up to
     ``lateness`` after later ones, gives an outage once it can no longer grow, and then
-    forgets it. Lines that are logged twice count once; those without a response in
+    forgets it; a successful try with a response id moves its clock as a failed one does.
+    Lines that are logged twice count once; those without a response in
     ``responses`` take no part. The ids of an outage's tries are kept until it ends.
     """
     # The condition reads the time, so that successful tries too move the stream's clock forward.
