@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from skyfold.llm.nearest import nearest_vectors
+from skyfold.llm import nearest
+from skyfold.llm.nearest import cells, nearest_vectors
 from skyfold.llm.packing import END_ID, packed
 from skyfold.llm.token_scan import documents_in
 
@@ -75,6 +76,51 @@ def test_nearest_vectors_recall_and_order(spark):
     assert nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_cells_narrow_the_search_as_tables_grow():
+    draw = np.random.default_rng(5)
+    shares = []
+    for total in (2_000, 20_000):
+        bits = (total // 32).bit_length() - 1
+        vectors, looks = draw.normal(size=(total, 32)), round(2 ** (bits * 0.6))
+        own, near = cells(vectors, 0, bits, 1), cells(vectors[:50], 0, bits, looks)
+        assert (near[:, :1] == own[:50]).all() and all(len(set(n)) == looks for n in near.tolist())
+        shares.append(np.mean([np.isin(own, n).mean() for n in near]))
+    assert shares[1] < 0.6 * shares[0]
+
+
+def test_nearest_cells_come_in_order_of_their_gap():
+    vectors = np.random.default_rng(6).normal(size=(5, 4))
+    whole = cells(vectors, 3, 5, 32)
+    assert all(sorted(row) == list(range(32)) for row in whole.tolist())
+    assert (cells(vectors, 3, 5, 7) == whole[:, :7]).all()
+
+
+def test_large_cells_lengths_and_repeated_ids(spark, monkeypatch):
+    """One direction holds most vectors, two lengths are mixed, one id has two vectors, one row is there twice."""
+    monkeypatch.setattr(nearest, "BLOCK", 50)
+    draw = np.random.default_rng(7)
+    close = np.ones(16) + 0.01 * draw.normal(size=(400, 16))
+    rows = [(k, v.tolist()) for k, v in enumerate([*close, *draw.normal(size=(100, 16)), *draw.normal(size=(20, 3))])]
+    rows += [(3, close[8].tolist()), (4, close[4].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(table, table.where("vec_id < 10 or vec_id > 510")).collect():
+        found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    assert sorted(found) == [*range(10), *range(511, 520)]
+    hits = 0
+    for query, own in found.items():
+        far: dict[int, float] = {}
+        for vector in (np.array(v) for k, v in rows if k == query):
+            for k, v in rows:
+                if k != query and len(v) == len(vector):
+                    far[k] = min(far.get(k, np.inf), float(np.sqrt(((np.array(v) - vector) ** 2).sum())))
+        want = sorted(far, key=lambda k: (far[k], k))[:10]
+        assert [rank for rank, _, _ in sorted(own)] == list(range(1, 11))
+        assert all(np.isclose(score, far[k], rtol=1e-12) for _, k, score in own)
+        hits += len(set(want) & {k for _, k, _ in own})
+    assert hits >= 0.9 * 10 * len(found)
+
+
 @pytest.mark.parametrize(("different", "copies"), [(4, 1), (10, 1), (1, 30)])
 def test_nearest_vectors_are_complete_in_sparse_cells(spark, different, copies):
     vectors = np.tile(np.random.default_rng(3).normal(size=(different, 64)), (copies, 1))
