@@ -187,8 +187,12 @@ def test_languages_of_held_out_texts(spark):
     assert sum(r["lang"] == r["found"]["lang"] for r in tested) >= 0.95 * len(tested)
     odd = documents(spark, [None, "", "123 !?", "KA LO"]).orderBy("doc_id").select(model.identify("text").alias("f")).collect()
     assert [r["f"]["lang"] for r in odd] == ["und", "und", "und", "aa"] and [r["f"]["accepted"] for r in odd] == [False, False, False, True]
-    noise = documents(spark, ["".join(draw.choice(string.ascii_lowercase + "  ") for _ in range(n)) for n in (1500, 3000, 6000, 20_000) for _ in range(10)])
-    assert noise.where(model.identify("text")["accepted"]).count() <= 4
+    noise = documents(spark, ["".join(draw.choice(string.ascii_lowercase + "  ") for _ in range(n)) for n in (120, 200, 400, 1500, 20_000) for _ in range(20)])
+    assert noise.where(model.identify("text")["accepted"]).count() == 0
+    clean = documents(spark, [text(lang)[:n].strip() for lang in SYLLABLES for n in (10, 45, 60, 100, 190, 300) for _ in range(10)] + [" ".join(text("bb") for _ in range(40))])
+    assert clean.where(~model.identify("text")["accepted"]).count() == 0
+    rare = language.learn(docs.unionByName(spark.createDataFrame([(950, "Ω ξ", "dd")], docs.schema)))
+    assert set(rare.dictionaries) == {*SYLLABLES, "dd"}
     assert language.learn(docs.limit(0)).dictionaries == {}
 
 
