@@ -100,13 +100,17 @@ def location_drift(bronze: DataFrame) -> DataFrame:
 
 
 def silver_duplicate_keys(silver: DataFrame) -> DataFrame:
-    """Keys stored more than once, with the places and extractions behind them."""
-    per_key = silver.groupBy("city", "time").agg(
+    """Keys stored more than once, with the places and extractions behind them.
+
+    Only rows of repeated keys reach the distinct counts, which multiply their input.
+    """
+    repeated = silver.groupBy(F.col("city").alias("_city"), F.col("time").alias("_time")).count().filter(F.col("count") > 1)
+    same_key = F.col("city").eqNullSafe(F.col("_city")) & F.col("time").eqNullSafe(F.col("_time"))
+    return silver.join(repeated, same_key, "left_semi").groupBy("city", "time").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*_PLACE)).alias("places"),
         F.count_distinct("extracted_at").alias("extractions"),
     )
-    return per_key.filter(F.col("copies") > 1)
 
 
 def daily_coverage(silver: DataFrame) -> DataFrame:
@@ -134,13 +138,22 @@ def missing_hours(silver: DataFrame) -> DataFrame:
 
 
 def location_history_span(silver: DataFrame) -> DataFrame:
-    """Per city: first and last hour, rows, distinct hours and places sharing the name."""
-    return silver.groupBy("city").agg(
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("time").alias("hours"),
-        F.count_distinct(F.struct(*_PLACE)).alias("places"),
+    """Per city: first and last hour, rows, distinct hours and places sharing the name.
+
+    Hours and places are counted apart: each side then shuffles its own short keys only.
+    """
+    per_place = silver.groupBy("city", *_PLACE).agg(
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.count(F.lit(1)).alias("rows")
+    )
+    spans = per_place.groupBy("city").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("places"),
+    )
+    hours = silver.select(F.col("city").alias("_city"), "time").distinct().groupBy("_city").agg(F.count("time").alias("hours"))
+    return spans.join(hours, F.col("city").eqNullSafe(F.col("_city"))).select(
+        "city", "first_time", "last_time", "rows", "hours", "places"
     )
 
 

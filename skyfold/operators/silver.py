@@ -179,8 +179,9 @@ def required_column_violations(bronze: DataFrame, silver: DataFrame) -> DataFram
     rows = keyed(bronze).filter(
         F.col("country").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()
     )
-    stored = key_frame(silver).distinct().withColumn("_stored", F.lit(True))
-    flagged = rows.join(stored, list(SILVER_KEY), "left")
+    # The history is cut to the few keys in question before it is made distinct.
+    asked = key_frame(silver).join(rows.select(*SILVER_KEY), list(SILVER_KEY), "left_semi")
+    flagged = rows.join(asked.distinct().withColumn("_stored", F.lit(True)), list(SILVER_KEY), "left")
     return flagged.select(
         "city", "time", "extracted_at", "source_file",
         missing_names(REQUIRED_COLUMNS).alias("missing"),

@@ -79,17 +79,56 @@ class TransportError(Exception):
 
 
 class UrlTransport:
-    """Plain HTTP GET with the standard library; one instance per task."""
+    """HTTP GET with the standard library; one instance per task, which keeps its connections open.
+
+    A server may close an idle connection at any time, so a request that fails on a
+    used one is sent again on a new one. Redirects and proxies are left to urllib.
+    """
+
+    def __init__(self) -> None:
+        self._open: dict[tuple[str, str], http.client.HTTPConnection] = {}
 
     def get(self, request: Request) -> tuple[int, str]:
-        query = urllib.parse.urlencode(request.params)
+        url = f"{request.url}?{urllib.parse.urlencode(request.params)}"
+        parts = urllib.parse.urlsplit(url)
+        proxied = parts.scheme in urllib.request.getproxies() and not urllib.request.proxy_bypass(parts.hostname or "")
         try:
-            with urllib.request.urlopen(f"{request.url}?{query}", timeout=request.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as exc:
-            return exc.code, exc.read().decode("utf-8", errors="replace")
+            answer = None if proxied else self._kept_open(parts, request.timeout)
+            if answer is None or answer[0] in (301, 302, 303, 307, 308):
+                answer = self._once(url, request.timeout)
         except (OSError, http.client.HTTPException) as exc:
             raise TransportError(str(exc)) from exc
+        return answer[0], answer[1].decode("utf-8", errors="replace")
+
+    def _kept_open(self, parts: urllib.parse.SplitResult, timeout: float) -> tuple[int, bytes]:
+        server = parts.scheme, parts.netloc
+        used = self._open.pop(server, None)
+        if used is not None:
+            try:
+                return self._ask(used, server, parts)
+            except (ConnectionError, http.client.RemoteDisconnected, http.client.CannotSendRequest):
+                pass
+        kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
+        return self._ask(kind(parts.netloc, timeout=timeout), server, parts)
+
+    def _ask(self, connection: http.client.HTTPConnection, server: tuple[str, str], parts: urllib.parse.SplitResult) -> tuple[int, bytes]:
+        try:
+            connection.request("GET", f"{parts.path or '/'}?{parts.query}")
+            reply = connection.getresponse()
+            answer = reply.status, reply.read()
+        except BaseException:
+            connection.close()
+            raise
+        self._open[server] = connection
+        return answer
+
+    @staticmethod
+    def _once(url: str, timeout: float) -> tuple[int, bytes]:
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as reply:
+                return reply.status, reply.read()
+        except urllib.error.HTTPError as exc:
+            return exc.code, exc.read()
 
 
 def _truthy(value) -> bool:

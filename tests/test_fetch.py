@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import http.client
 import json
 import sys
 from datetime import datetime
+from types import SimpleNamespace
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -46,6 +49,49 @@ class Scripted:
         return 200, GOOD
 
 
+class Line:
+    """Stands in for a connection: answers twice, then the server has hung up. Made up for the tests."""
+
+    opened: list[Line] = []
+
+    def __init__(self, server, timeout):
+        self.server, self.asked, self.closed = server, [], False
+        self.opened.append(self)
+
+    def request(self, method, path):
+        if len(self.asked) == 2:
+            raise http.client.RemoteDisconnected("closed by the server")
+        self.asked.append(path)
+
+    def getresponse(self):
+        return SimpleNamespace(status=404 if "missing" in self.asked[-1] else 200, read=lambda: "21 °C".encode())
+
+    def close(self):
+        self.closed = True
+
+
+def test_connections_stay_open_between_requests(monkeypatch):
+    monkeypatch.setattr(http.client, "HTTPSConnection", Line)
+    monkeypatch.setattr(FA.urllib.request, "getproxies", dict)
+    monkeypatch.setattr(Line, "opened", [])
+    transport = FA.UrlTransport()
+    answers = [transport.get(FA.Request("https://weather.invalid/v1", {"q": q}, 1.0)) for q in ("a b", "missing", "c")]
+    assert answers == [(200, "21 °C"), (404, "21 °C"), (200, "21 °C")]
+    first, second = Line.opened
+    assert first.asked == ["/v1?q=a+b", "/v1?q=missing"] and first.closed
+    assert second.asked == ["/v1?q=c"] and not second.closed
+
+
+def test_a_new_connection_that_fails_is_no_reply(monkeypatch):
+    def refuse(server, timeout):
+        raise ConnectionRefusedError("refused")
+
+    monkeypatch.setattr(http.client, "HTTPConnection", refuse)
+    monkeypatch.setattr(FA.urllib.request, "getproxies", dict)
+    with pytest.raises(FA.TransportError, match="refused"):
+        FA.UrlTransport().get(FA.Request("http://weather.invalid/v1", {}, 1.0))
+
+
 def test_retries_with_linear_waits_and_no_final_wait():
     waits = []
     r = FA.fetch_one(Scripted(), FA.Request("u", {}, 1.0, {"city": "Cusco"}), sleep=waits.append)
