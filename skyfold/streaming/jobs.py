@@ -68,9 +68,7 @@ def bronze_stream(responses: DataFrame, landing_root: str, rejected_path: str, c
     landing = (
         rows.writeStream.format("json")
         .partitionBy(B.PARTITION)
-        .option("ignoreNullFields", "false")
-        .option("encoding", "UTF-8")
-        .option("timestampFormat", B.TIMESTAMP_FORMAT)
+        .options(**B.LINE_FORMAT)
         .option("checkpointLocation", join_path(checkpoint, "bronze"))
         .option("path", B.landing_path(landing_root, streamed=True))
     )

@@ -131,3 +131,13 @@ def test_a_backfill_opens_only_the_chosen_days(spark):
     assert {r.source_file.split("extracted_date=")[1][:10] for r in chosen.collect()} == {"2026-05-02", "2026-05-03"}
     plan = chosen._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(extracted_date" in plan
+
+
+def test_landed_rows_take_a_fraction_of_their_text(spark):
+    root = _scratch(spark)
+    measures = dict.fromkeys(measure_names(), None)
+    rows = _landed(spark, [measures | {"city": f"Río {k}", "time": "2026-05-01T00:00", "extracted_at": START, "extracted_date": START.date()} for k in range(3000)])
+    B.write(rows, root)
+    text = rows.select(F.sum(F.length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0]
+    assert sum(f.stat().st_size for f in Path(root).rglob("part-*")) < text / 5
+    assert B.read(spark, root).select(*rows.columns).exceptAll(rows).count() == 0 and B.read(spark, root).count() == 3000
