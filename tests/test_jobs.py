@@ -135,3 +135,9 @@ def test_hour_counts_sum_to_silver_rows(spark):
     history = T.hourly_history(spark, data_folder("odd"))
     gold = G.daily_rollup(history)
     assert gold.agg(F.sum("horas_registradas")).first()[0] == history.count()
+
+
+def test_shuffles_of_a_session_with_few_partitions_are_cut_into_many_tasks(spark):
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    plan = Q.first_per_key(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert ", 200)" in plan
