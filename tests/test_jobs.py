@@ -141,3 +141,8 @@ def test_shuffles_of_a_session_with_few_partitions_are_cut_into_many_tasks(spark
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     plan = Q.first_per_key(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert ", 200)" in plan
+
+
+def test_a_scan_is_cut_by_sixteen_megabytes(spark):
+    Q.bronze_run_counts(spark, data_folder("sf0.001"))
+    assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() == 16 << 20
