@@ -146,3 +146,8 @@ def test_shuffles_of_a_session_with_few_partitions_are_cut_into_many_tasks(spark
 def test_a_scan_is_cut_by_sixteen_megabytes(spark):
     Q.bronze_run_counts(spark, data_folder("sf0.001"))
     assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() == 16 << 20
+
+
+def test_days_are_rewritten_by_tasks_of_thirty_two_megabytes(spark):
+    Q.silver_event_date_layout(spark, data_folder("sf0.001"))
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32m"
