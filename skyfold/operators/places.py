@@ -47,6 +47,7 @@ def unified_hours(history: DataFrame, bronze: DataFrame, locations: DataFrame) -
     columns = (*LOCATION_COLUMNS, "time", "extracted_at", *measure_names(MEASURES))
     rows = history.select(*columns).unionByName(keyed(bronze.filter(F.col("country").isNotNull())).select(*columns))
     entries = registry_entries(rows, locations)
-    named = rows.join(entries, list(LOCATION_COLUMNS), "left")
+    # The matched places are few beside their hours, which so needn't be shuffled for this join.
+    named = rows.join(F.broadcast(entries), list(LOCATION_COLUMNS), "left")
     moved = {c: F.coalesce(F.col(f"entry.{c}"), F.col(c)) for c in ("city", "latitude", "longitude")}
     return first_per_key(named.withColumns(moved).drop("entry"), keys=(*LOCATION_COLUMNS, "time"), order=measure_names(MEASURES))

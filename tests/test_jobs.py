@@ -151,3 +151,13 @@ def test_a_scan_is_cut_by_sixteen_megabytes(spark):
 def test_days_are_rewritten_by_tasks_of_thirty_two_megabytes(spark):
     Q.silver_event_date_layout(spark, data_folder("sf0.001"))
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32m"
+
+
+def test_hours_are_not_shuffled_to_find_their_registry_entry(spark):
+    folder = data_folder("sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Q.unify_places(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan.split("BroadcastHashJoin")[1].split("\n")[0]
