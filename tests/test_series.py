@@ -141,3 +141,11 @@ def test_landed_rows_take_a_fraction_of_their_text(spark):
     text = rows.select(F.sum(F.length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0]
     assert sum(f.stat().st_size for f in Path(root).rglob("part-*")) < text / 5
     assert B.read(spark, root).select(*rows.columns).exceptAll(rows).count() == 0 and B.read(spark, root).count() == 3000
+
+
+def test_a_reading_is_shuffled_once_for_the_values_known_at_a_load(spark):
+    landed = _landed(spark, [{"city": "A", "time": "2026-05-01T00:00", "extracted_at": START}])
+    plan = TS.known_at_load(_hours(spark, [{"city": "A", "time": START, "extracted_at": START, "loaded_at": START}]), landed)._jdf.queryExecution().executedPlan().toString()
+    # Arguments of a window function are columns of their own below it.
+    below = plan[plan.index("Exchange hashpartitioning(city"):]
+    assert "_w0" in plan and "_w0" not in below
