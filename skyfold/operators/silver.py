@@ -83,8 +83,11 @@ def key_frame(silver: DataFrame, keys: Sequence[str] = SILVER_KEY) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, existing: DataFrame, keys: Sequence[str] = SILVER_KEY) -> DataFrame:
-    """Rows whose key is not in ``existing`` (plain equality, as a NOT EXISTS)."""
-    return rows.join(key_frame(existing, keys), list(keys), "left_anti")
+    """Rows whose key is not in ``existing`` (plain equality, as a NOT EXISTS).
+
+    Stored keys grow with the history, so they are never broadcast.
+    """
+    return rows.join(key_frame(existing, keys).hint("merge"), list(keys), "left_anti")
 
 
 def require_not_null(rows: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

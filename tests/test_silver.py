@@ -111,3 +111,9 @@ def test_unparseable_hour_fails_the_load(spark):
 def test_silver_layout(spark):
     out = S.conform(_overlapping(spark), stamp())
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in silver_schema()]
+
+
+def test_stored_keys_are_never_broadcast(spark):
+    silver = spark.createDataFrame([], silver_schema())
+    plan = S.new_rows(_overlapping(spark), silver, dedupe_batch=False)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
