@@ -168,12 +168,16 @@ def without_run(silver: DataFrame, bronze: DataFrame, run_date: str, loaded_at:
 
     An hour that no remaining row holds gets the earliest complete landed row of
     another day, stamped ``loaded_at``; without one it stays absent. Remaining rows are
-    unchanged, repeated ones included.
+    unchanged, repeated ones included. One run brings the hours of a few days, so only
+    rows within their span are shuffled.
     """
     on_date = F.coalesce(utc_date("extracted_at") == F.lit(run_date).cast("date"), F.lit(False))
-    left = silver.filter(~on_date)
-    gone = absent_from(silver.filter(on_date).select(*SILVER_KEY).distinct(), left)
-    others = keyed(bronze.filter(~on_date).dropna(subset=list(REQUIRED_COLUMNS))).join(gone, list(SILVER_KEY), "left_semi")
+    left, removed = silver.filter(~on_date), silver.filter(on_date)
+    span = F.broadcast(removed.agg(F.min("time").alias("_first"), F.max("time").alias("_last")))
+    within = F.col("time").between(F.col("_first"), F.col("_last"))
+    gone = absent_from(removed.select(*SILVER_KEY).distinct(), left.join(span, within, "left_semi"))
+    landed = keyed(bronze.filter(~on_date).dropna(subset=list(REQUIRED_COLUMNS))).join(span, within, "left_semi")
+    others = landed.join(gone, list(SILVER_KEY), "left_semi")
     return left.unionByName(to_silver(first_per_key(others), loaded_at))
 
 

@@ -247,7 +247,10 @@ def revoke_run(silver: VersionedTable, gold: VersionedTable, bronze: DataFrame,
     after = spark.read.schema(before.schema).parquet(new_silver)
     removed = before.filter(utc_date("extracted_at") == F.lit(run_date).cast("date"))
     touched = G.with_day(removed.unionByName(after.filter(F.col("loaded_at") == stamp))).select(*keys).distinct()
+    # Refilled hours are among the removed ones, so the removed rows name all days to recompute.
+    days = F.broadcast(G.with_day(removed).select("fecha").distinct())
     hours, old = G.with_day(after), gold.read()
+    hours = hours.join(days, _null_safe_keys(hours, days, ["fecha"]), "left_semi")
     fresh = G.finalize(G.rollup_state(hours.join(touched, _null_safe_keys(hours, touched, keys), "left_semi"), keys), keys)
     new_gold = gold.prepare(old.join(touched, _null_safe_keys(old, touched, keys), "left_anti").unionByName(fresh))
     silver.publish(new_silver)

@@ -17,6 +17,7 @@ from conftest import data_folder
 from skyfold.operators import gold as G
 from skyfold.operators import places as P
 from skyfold.operators import series as TS
+from skyfold.operators import silver as S
 from skyfold.plans import jobs as J
 from skyfold.plans import queries as Q
 from skyfold.schemas import bronze_schema, measure_names, silver_columns, silver_schema
@@ -149,3 +150,11 @@ def test_a_reading_is_shuffled_once_for_the_values_known_at_a_load(spark):
     # Arguments of a window function are columns of their own below it.
     below = plan[plan.index("Exchange hashpartitioning(city"):]
     assert "_w0" in plan and "_w0" not in below
+
+
+def test_taking_back_a_run_leaves_rows_of_other_days_unshuffled(spark):
+    silver = _hours(spark, [{"city": "A", "time": START, "extracted_at": START, "loaded_at": START}])
+    landed = _landed(spark, [{"city": "A", "country": "AR", "time": f"2026-05-{d:02}T00:00", "extracted_at": START + timedelta(days=d)} for d in range(1, 20)])
+    rows = S.without_run(silver, landed, "2026-05-01", F.lit(START))
+    assert [r.extracted_at.day for r in rows.collect()] == [2]
+    assert "BroadcastNestedLoopJoin BuildRight, LeftSemi" in rows._jdf.queryExecution().executedPlan().toString()
