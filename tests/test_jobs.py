@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from conftest import data_folder
@@ -161,3 +162,16 @@ def test_hours_are_not_shuffled_to_find_their_registry_entry(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan.split("BroadcastHashJoin")[1].split("\n")[0]
+
+
+def test_landing_does_not_sort_rows_by_folder(spark, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(name)
+    write = DataFrameWriter.json
+    monkeypatch.setattr(DataFrameWriter, "json", lambda self, *a, **k: (seen.append(int(spark.conf.get(name))), write(self, *a, **k)))
+    rows = T.bronze_readings(spark, data_folder("sf0.001"))
+    root = _scratch(spark)
+    B.write(rows, root)
+    assert seen[0] > rows.select("extracted_date").distinct().count()
+    assert spark.conf.get(name) == before
+    assert B.read(spark, root).count() == rows.count()
