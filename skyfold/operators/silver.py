@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyfold.functions.payload import missing_names
 from skyfold.functions.time import parse_hour, utc_date
@@ -69,13 +70,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str] = SILVER_KEY,
     Rows are hashed to tasks by key and sorted once there; ranking stops at
     the first row of each key. Copies of a key come from different runs,
     which land in different files, so combining them before the shuffle
-    would rarely shrink it.
+    would rarely shrink it. It would also sort each scanned piece of a file in
+    memory, and other writers make pieces of many million rows.
     """
     order = list(order if order is not None else (*_LOCATION_TIEBREAK, *measure_names(MEASURES)))
     order = [c for c in order if c not in keys]
     lead = F.col("extracted_at").desc_nulls_last() if latest else F.col("extracted_at").asc_nulls_last()
     w = Window.partitionBy(*keys).orderBy(lead, *[F.col(c).asc_nulls_first() for c in order])
-    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    # Windows compare fractions in a normal form, so they don't see that rows are dealt by them.
+    dealt_by = [k for k in keys if rows.schema[k].dataType not in (T.DoubleType(), T.FloatType())] or keys
+    return rows.repartition(*dealt_by).withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def key_frame(silver: DataFrame, keys: Sequence[str] = SILVER_KEY) -> DataFrame:

@@ -8,9 +8,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_folder
 from skyfold.operators import silver as S
 from skyfold.plans import jobs as J
 from skyfold.schemas import bronze_schema, silver_schema
+from skyfold.sources import tables as T
 
 R1 = datetime(2026, 5, 1, 6, 0, 0)
 R2 = datetime(2026, 5, 2, 6, 0, 0)
@@ -117,3 +119,11 @@ def test_stored_keys_are_never_broadcast(spark):
     silver = spark.createDataFrame([], silver_schema())
     plan = S.new_rows(_overlapping(spark), silver, dedupe_batch=False)._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("keys", [("city", "time"), ("city", "country", "latitude", "longitude", "time")])
+def test_rows_are_ranked_after_a_single_shuffle(spark, keys):
+    history = T.hourly_history(spark, data_folder("sf0.001"))
+    plan = S.first_per_key(history, keys)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    assert "Sort " not in plan.split("Exchange ")[1]
