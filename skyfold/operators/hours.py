@@ -52,23 +52,21 @@ def filled_hours(silver: DataFrame, longest: int = 6) -> DataFrame:
     measures = measure_names(MEASURES)
     in_time = Window.partitionBy(*LOCATION_COLUMNS).orderBy("_hour")
     rows = first_per_key(_whole_hours(silver), (*LOCATION_COLUMNS, "time")).withColumn("_hour", _hour("time"))
-    rows = rows.withColumn("_until", F.coalesce(F.lead("_hour").over(in_time) - 1, F.col("_hour")))
-    hours = rows.select(
-        *LOCATION_COLUMNS, F.col("_hour").alias("_stored"), F.explode(F.sequence("_hour", "_until")).alias("_hour"), *(_finite(F.col(m)).alias(m) for m in measures)
-    )
-    hours = hours.select(*LOCATION_COLUMNS, "_hour", *(F.when(F.col("_hour") == F.col("_stored"), F.col(m)).alias(m) for m in measures))
-
     lines = [m for m in measures if m not in HOURLY_SUMS]
+    until = F.coalesce(F.lead("_hour").over(in_time) - 1, F.col("_hour")).alias("_until")
+    rows = rows.select(*LOCATION_COLUMNS, "_hour", *measures, until).withColumns({m: _finite(F.col(m)) for m in measures})
 
     def reading(m: str) -> Column:
         return F.when(F.col(m).isNotNull(), F.struct(F.col(m).alias("value"), F.col("_hour").alias("hour")))
 
-    # Each row is an hour, so these frames reach as far as a gap may.
-    before, after = in_time.rowsBetween(-longest, -1), in_time.rowsBetween(1, longest)
-    framed = hours.select(
+    # Rows are at least an hour apart, so these frames reach as far as a gap may. The hours
+    # without a row are added after the windows, which then need a single sort of the rows.
+    before, after = in_time.rowsBetween(-longest, 0), in_time.rowsBetween(1, longest)
+    framed = rows.select(
         "*", *(F.last(reading(m), ignorenulls=True).over(before).alias(f"_before_{m}") for m in lines),
         *(F.first(reading(m), ignorenulls=True).over(after).alias(f"_after_{m}") for m in lines),
-    )
+    ).withColumnRenamed("_hour", "_stored").withColumn("_hour", F.explode(F.sequence("_stored", "_until")))
+    framed = framed.withColumns({m: F.when(F.col("_hour") == F.col("_stored"), F.col(m)) for m in measures})
 
     def gap(m: str) -> Column:
         a, b = F.col(f"_before_{m}"), F.col(f"_after_{m}")

@@ -201,3 +201,10 @@ def test_streamed_outages_equal_a_plain_search_after_restarts(spark):
     want.sort(key=repr)
     assert spark_rows(spark.read.parquet(join_path(root, "outages"))) == want
     assert spark_rows(R.fetch_outages(spark.createDataFrame(lines, schema), responses)) == want
+
+
+def test_gaps_are_filled_with_one_sort_by_place(spark):
+    history = T.hourly_history(spark, data_folder("sf0.001"))
+    plan = H.filled_hours(history)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle and sort choose a row for each hour, the others put a place in order.
+    assert plan.count("Exchange ") == 2 and plan.count("Sort [") == 2
