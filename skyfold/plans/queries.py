@@ -359,5 +359,6 @@ def flagship(spark: SparkSession, folder: str) -> DataFrame:
     Landed rows are reduced to one per (city, hour), earliest extraction
     first, and rolled up per place and UTC day without any stored state.
     """
-    rows = S.to_silver(S.first_per_key(S.keyed(_bronze(spark, folder)).drop("source_file", "extracted_date")))
+    landed = S.keyed(_bronze(spark, folder)).drop("source_file", "extracted_date")
+    rows = S.to_silver(S.first_per_key(landed, by_day=True))
     return G.newest_first(G.daily_rollup(rows))
