@@ -60,7 +60,8 @@ def null_key_rejects(bronze: DataFrame) -> DataFrame:
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str] = SILVER_KEY,
-                  order: Sequence[str] | None = None, latest: bool = False, by_day: bool = False) -> DataFrame:
+                  order: Sequence[str] | None = None, latest: bool = False, by_day: bool = False,
+                  ahead: str | None = None) -> DataFrame:
     """One row per key: the earliest (or latest) ``extracted_at``, ties by ``order``.
 
     ``order`` defaults to country, latitude, longitude, then the measures in
@@ -75,13 +76,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str] = SILVER_KEY,
 
     ``by_day`` sends all hours of a day to one task, for daily rollups that follow: each
     task then keeps state for few groups, where it would else start one for nearly every
-    row. Leave it out before a join on the key, which would deal the rows out again.
+    row. The hours of a place resemble each other, so the shuffled rows also compress
+    better. Leave it out before a join on the key, which would deal the rows out again.
+
+    ``ahead`` names a boolean column; a row that has it true wins over all that don't.
     """
     order = list(order if order is not None else (*_LOCATION_TIEBREAK, *measure_names(MEASURES)))
     order = [c for c in order if c not in keys]
     lead = F.col("extracted_at").desc_nulls_last() if latest else F.col("extracted_at").asc_nulls_last()
     day = [utc_date("time")] if by_day else []
-    w = Window.partitionBy(*keys, *day).orderBy(lead, *[F.col(c).asc_nulls_first() for c in order])
+    leads = [F.col(ahead).desc(), lead] if ahead else [lead]
+    w = Window.partitionBy(*keys, *day).orderBy(*leads, *[F.col(c).asc_nulls_first() for c in order])
     # Windows compare fractions in a normal form, so they don't see that rows are dealt by them.
     dealt_by = [k for k in keys if rows.schema[k].dataType not in (T.DoubleType(), T.FloatType())] or keys
     if by_day:
@@ -101,6 +106,18 @@ def absent_from(rows: DataFrame, existing: DataFrame, keys: Sequence[str] = SILV
     return rows.join(key_frame(existing, keys).hint("merge"), list(keys), "left_anti")
 
 
+def first_absent_from(rows: DataFrame, existing: DataFrame, keys: Sequence[str] = SILVER_KEY,
+                      order: Sequence[str] | None = None) -> DataFrame:
+    """One row per key, as :func:`first_per_key`, of the keys that are not in ``existing``.
+
+    Stored keys are ranked together with the rows, ahead of them. So all is shuffled
+    once and by day, which a join on the key wouldn't allow.
+    """
+    stored = key_frame(existing, keys).withColumn("_stored", F.lit(True))
+    both = rows.withColumn("_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+    return first_per_key(both, keys, order, by_day=True, ahead="_stored").filter(~F.col("_stored")).drop("_stored")
+
+
 def require_not_null(rows: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Fail the job when any row lacks one of ``cols``; other rows pass unchanged."""
     out = rows
@@ -119,13 +136,11 @@ def new_rows(batch: DataFrame, silver: DataFrame, dedupe_batch: bool = True,
 
     ``dedupe_batch=False`` keeps every batch copy of a new key, which is what
     a plain NOT EXISTS insert does when overlapping extracts arrive together.
-    The required-column check runs after the anti-join, so copies of keys
+    The required-column check runs once stored keys are gone, so copies of keys
     that are already stored never fail a load.
     """
     candidates = keyed(batch).select(*[c for c in silver_columns() if c != "loaded_at"])
-    if dedupe_batch:
-        candidates = first_per_key(candidates)
-    fresh = absent_from(candidates, silver)
+    fresh = first_absent_from(candidates, silver) if dedupe_batch else absent_from(candidates, silver)
     return to_silver(require_not_null(fresh), loaded_at)
 
 

@@ -9,7 +9,7 @@ checkpoint resumes after the last committed micro-batch.
   folder through Spark's file sink, which commits each micro-batch's files
   exactly once; rejected replies go to a second file sink.
 * :func:`silver_stream` loads each micro-batch of landed rows into Silver
-  with the batch load (anti-join against Silver as it stands, first value
+  with the batch load (only keys that Silver lacks as it stands, first value
   wins). No watermark is set: an unseen key is accepted however late.
 * :func:`gold_stream` and :func:`run_summary_stream` keep mergeable
   aggregate state in the state store and write only the groups a

@@ -127,3 +127,20 @@ def test_rows_are_ranked_after_a_single_shuffle(spark, keys):
     plan = S.first_per_key(history, keys)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
     assert "Sort " not in plan.split("Exchange ")[1]
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_a_load_shuffles_new_rows_and_stored_keys_once(spark):
+    history = T.hourly_history(spark, data_folder("sf0.001"))
+    assert _shuffles(S.new_rows(_overlapping(spark), history)) == 1
+
+
+def test_a_stored_key_wins_over_an_earlier_extraction(spark):
+    table = _table(spark)
+    J.load_silver(table, _bronze(spark, [_row("Quito", "2026-05-01T00:00", R2, 11.0)]))
+    J.load_silver(table, _overlapping(spark))
+    got = {(r.city, r.time.hour): r.temperature_2m for r in table.read().collect()}
+    assert got == {("Quito", 0): 11.0, ("Quito", 1): 12.0, ("quito", 0): 99.0}
