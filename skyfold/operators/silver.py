@@ -157,8 +157,7 @@ def new_rows_by_location(batch: DataFrame, silver: DataFrame,
     complete = F.col("country").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     bad = candidates.filter(~complete).withColumn("missing", missing_names(REQUIRED_COLUMNS))
     good = candidates.filter(complete).select(*[c for c in silver_columns() if c != "loaded_at"])
-    chosen = first_per_key(good, keys=keys, order=measure_names(MEASURES))
-    fresh = absent_from(chosen, silver, keys)
+    fresh = first_absent_from(good, silver, keys, order=measure_names(MEASURES))
     return to_silver(fresh, loaded_at), bad
 
 

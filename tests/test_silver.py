@@ -144,3 +144,8 @@ def test_a_stored_key_wins_over_an_earlier_extraction(spark):
     J.load_silver(table, _overlapping(spark))
     got = {(r.city, r.time.hour): r.temperature_2m for r in table.read().collect()}
     assert got == {("Quito", 0): 11.0, ("Quito", 1): 12.0, ("quito", 0): 99.0}
+
+
+def test_a_load_by_location_shuffles_new_rows_and_stored_keys_once(spark):
+    history = T.hourly_history(spark, data_folder("sf0.001"))
+    assert _shuffles(S.new_rows_by_location(_overlapping(spark), history)[0]) == 1
