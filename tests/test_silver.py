@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_folder
+from skyfold.operators import gold as G
 from skyfold.operators import silver as S
 from skyfold.plans import jobs as J
 from skyfold.schemas import bronze_schema, silver_schema
@@ -149,3 +150,8 @@ def test_a_stored_key_wins_over_an_earlier_extraction(spark):
 def test_a_load_by_location_shuffles_new_rows_and_stored_keys_once(spark):
     history = T.hourly_history(spark, data_folder("sf0.001"))
     assert _shuffles(S.new_rows_by_location(_overlapping(spark), history)[0]) == 1
+
+
+def test_merged_rows_of_a_day_are_rolled_up_without_another_shuffle(spark):
+    history = T.hourly_history(spark, data_folder("sf0.001"))
+    assert _shuffles(G.daily_rollup(S.upsert_latest(history, _overlapping(spark)))) == 1
