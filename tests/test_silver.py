@@ -155,3 +155,8 @@ def test_a_load_by_location_shuffles_new_rows_and_stored_keys_once(spark):
 def test_merged_rows_of_a_day_are_rolled_up_without_another_shuffle(spark):
     history = T.hourly_history(spark, data_folder("sf0.001"))
     assert _shuffles(G.daily_rollup(S.upsert_latest(history, _overlapping(spark)))) == 1
+
+
+def test_first_rows_of_a_day_are_rolled_up_without_another_shuffle(spark):
+    first = S.first_per_key(S.keyed(_overlapping(spark)), by_day=True)
+    assert _shuffles(G.daily_rollup(S.to_silver(first))) == 1
