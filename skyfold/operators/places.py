Unified places (unify_places): keep the hours of a day together

Symptom: The hours of unified places were shuffled in full, and then shuffled again as partial daily figures.
Evidence: Over 11.5 million rows, 622 MB went through the first shuffle and 396 MB through the second. Hours were dealt out one by one, so each task held few hours of a day and its partial figures hardly shrank the data.
Fix: Hours are dealt out by place and day, so the rollup finds each day in one task. As such rows compress better, tasks take 16 MB of them instead of 32 MB.
Effect: at 1 GB of input CPU 1450 -> 1066 s, shuffle 11.36 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 294 -> 269 MB; at 6 GB of input CPU 8348 -> 4879 s, shuffle 67.67 -> 24.23 GB, spill 32.25 -> 0.74 GB, read 5.21 -> 5.21 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 1577 -> 1015 MB; with hot keys, at 1 GB of input CPU 1471 -> 1206 s, shuffle 11.36 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 294 -> 269 MB.

@@ -42,7 +42,8 @@ def unified_hours(history: DataFrame, bronze: DataFrame, locations: DataFrame) -
 
     Only distinct places are matched, never rows. A place without an entry keeps its own
     name and coordinates. Each place and hour comes once: the earliest extraction, of
-    equal ones the smallest in its measures.
+    equal ones the smallest in its measures. The hours of a day come out in one task, so
+    a daily rollup shuffles them no further.
     """
     columns = (*LOCATION_COLUMNS, "time", "extracted_at", *measure_names(MEASURES))
     rows = history.select(*columns).unionByName(keyed(bronze.filter(F.col("country").isNotNull())).select(*columns))
@@ -50,4 +51,4 @@ def unified_hours(history: DataFrame, bronze: DataFrame, locations: DataFrame) -
     # The matched places are few beside their hours, which so needn't be shuffled for this join.
     named = rows.join(F.broadcast(entries), list(LOCATION_COLUMNS), "left")
     moved = {c: F.coalesce(F.col(f"entry.{c}"), F.col(c)) for c in ("city", "latitude", "longitude")}
-    return first_per_key(named.withColumns(moved).drop("entry"), keys=(*LOCATION_COLUMNS, "time"), order=measure_names(MEASURES))
+    return first_per_key(named.withColumns(moved).drop("entry"), keys=(*LOCATION_COLUMNS, "time"), order=measure_names(MEASURES), by_day=True)

@@ -24,7 +24,7 @@ from skyfold.operators import silver as S
 from skyfold.operators import sketches as K
 from skyfold.plans import jobs as J
 from skyfold.schemas import bronze_columns
-from skyfold.session import run_folder, use_utc
+from skyfold.session import run_folder, use_day_tasks, use_utc
 from skyfold.sources import bronze as B
 from skyfold.sources import tables as T
 from skyfold.sources.store import VersionedTable, join_path
@@ -287,7 +287,9 @@ def gold_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def unify_places(spark: SparkSession, folder: str) -> DataFrame:
     """Daily metrics with renamed or slightly moved places under their registry entry."""
-    return G.daily_rollup(P.unified_hours(_history(spark, folder), _bronze(spark, folder), T.locations(spark, folder)))
+    hours = P.unified_hours(_history(spark, folder), _bronze(spark, folder), T.locations(spark, folder))
+    use_day_tasks(spark)
+    return G.daily_rollup(hours)
 
 
 def upsert_silver_latest(spark: SparkSession, folder: str) -> DataFrame:

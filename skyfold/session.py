@@ -25,6 +25,10 @@ TASK_SIZES = {
 }
 
 
+#: Rows dealt out by place and day compress better, so tasks for them take fewer bytes, not more rows.
+DAY_TASK_SIZE = "16m"
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC; dates of hours are UTC dates.
 
@@ -40,6 +44,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_day_tasks(spark: SparkSession) -> None:
+    """Size tasks for a report that deals its rows out by place and day, until the next :func:`use_utc`."""
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", DAY_TASK_SIZE)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

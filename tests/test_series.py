@@ -82,6 +82,26 @@ def test_the_nearest_registry_entry_names_a_place(spark):
     assert found == {("Río", 1.05): ("río ", 1.1, 2.0), (" RÍO", 1.2): ("río ", 1.1, 2.0)}
 
 
+def test_unified_hours_of_a_day_are_shuffled_once_and_counted_once(spark):
+    registry = spark.createDataFrame([(1, "Río", "AR", 1.0, 2.0)], "location_id long, city string, country string, latitude double, longitude double")
+    stored = [{"city": city, "country": country, "time": START + timedelta(hours=h), "extracted_at": START, "temperature_2m": 1.0} for city, country in (("RÍO ", "AR"), ("Río", None)) for h in (0, 0, 23, 24)]
+    landed = [{"city": "Río", "country": country, "latitude": 1.05, "time": hour, "extracted_at": START - timedelta(days=1), "temperature_2m": t} for country, hour, t in (("AR", "2026-05-01T00:00", 5.0), ("AR", "2026-05-01T00:00", None), ("AR", "2026-05-01T01:00:00", 4.0), (None, "2026-05-01T02:00", 9.0), ("AR", None, 9.0))]
+    daily = G.daily_rollup(P.unified_hours(_hours(spark, stored), _landed(spark, landed), registry))
+    first_exchange = daily._jdf.queryExecution().executedPlan().toString().split(" Exchange ")[1].split("\n")[0]
+    assert "REPARTITION_BY_COL" in first_exchange
+    found = {(r.city, r.country, r.fecha.day): (r.horas_registradas, r.temp_promedio) for r in daily.collect()}
+    # The smallest of two equally early readings of the first hour is the one without a temperature.
+    assert found == {("Río", "AR", 1): (3, 2.5), ("Río", "AR", 2): (1, 1.0), ("Río", None, 1): (2, 1.0), ("Río", None, 2): (1, 1.0)}
+
+
+def test_tasks_for_places_by_day_take_fewer_bytes_until_the_next_report(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    Q.unify_places(spark, data_folder("sf0.001"))
+    assert spark.conf.get(name) == "16m"
+    use_utc(spark)
+    assert spark.conf.get(name) == "32m"
+
+
 def test_taking_back_a_run_corrects_both_tables_or_none(spark):
     history, bronze = (f(use_utc(spark), data_folder("sf0.001")) for f in (T.hourly_history, T.bronze_readings))
     root = _scratch(spark)
